@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitcast.schema import STAGE_CLASS
+from hitcast.schema import PRESETS, STAGE_CLASS
 from hitcast.sources.model_store import ModelStore
 
 PIPELINE_CLASS = "org.apache.spark.ml.PipelineModel"
@@ -142,3 +142,39 @@ def native_predictions(model: PipelineModel, df: DataFrame, out: str = "predicti
     pred_col = last.getOrDefault("predictionCol")
     keep = [c for c in df.columns]
     return scored.select(*keep, F.col(pred_col).alias(out))
+
+
+def write_ridge_pipeline(spark: SparkSession, model, path: str, overwrite: bool = True,
+                         label: str = "y", features_col: str = "features") -> str:
+    """Write a fitted :class:`RidgeModel` as a Spark ML PipelineModel at ``path``."""
+    if not overwrite and _exists(spark, path):
+        raise PathExistsError(f"{path} already exists")
+    mode = "overwrite" if overwrite else "errorifexists"
+    uid = f"linReg_{uuid.uuid4().hex[:12]}"
+    asm_uid = f"VectorAssembler_{uuid.uuid4().hex[:12]}"
+    params = {"featuresCol": features_col, "labelCol": label, "predictionCol": "prediction"}
+    params.update({k: v for k, v in PRESETS["ridge"].items()})
+    _write_json(spark, _metadata(spark, PIPELINE_CLASS, f"PipelineModel_{uuid.uuid4().hex[:12]}",
+                                 {"stageUids": [asm_uid, uid]}), f"{path}/metadata", mode)
+    _write_json(spark, _metadata(spark, ASSEMBLER_CLASS, asm_uid,
+                                 {"inputCols": list(model.feature_cols), "outputCol": features_col,
+                                  "handleInvalid": "error"}),
+                f"{path}/stages/0_{asm_uid}/metadata", "overwrite")
+    _write_json(spark, _metadata(spark, STAGE_CLASS["ridge"], uid, params), f"{path}/stages/1_{uid}/metadata",
+                "overwrite")
+    data = spark.createDataFrame([(float(model.intercept), list(model.coefficients), 1.0)],
+                                 "intercept double, coefficients array<double>, scale double")
+    data.select("intercept", array_to_vector("coefficients").alias("coefficients"), "scale") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{path}/stages/1_{uid}/data")
+    return path
+
+
+def ensemble_tables(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The node and tree tables of a saved tree-ensemble pipeline, in the store's layout."""
+    meta = json.loads(spark.read.text(f"{path}/metadata").first()[0])
+    uids = meta["paramMap"]["stageUids"]
+    stage = f"{path}/stages/{len(uids) - 1}_{uids[-1]}"
+    nodes = spark.read.parquet(f"{stage}/data").select("treeID", "nodeData")
+    trees = spark.read.parquet(f"{stage}/treesMetadata")
+    trees = trees.select(trees.columns[0], trees.columns[1], trees.columns[2]).toDF("treeID", "metadata", "weight")
+    return nodes, trees
