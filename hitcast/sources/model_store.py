@@ -101,6 +101,32 @@ class TreeEnsemble:
         return sum(len(t.nodes) for t in self.trees)
 
 
+def resolve_nodes(nodes: DataFrame) -> DataFrame:
+    """One row per (model_id, treeID, id).
+
+    Repeated copies of a node row describe it once. When a node id has two
+    different versions, the version whose children both exist in the same
+    tree wins (a leaf always qualifies), then the greatest version, so the
+    choice does not depend on file order.
+    """
+    key = ["model_id", "treeID", "id"]
+    ids = nodes.select(*key).distinct()
+    left = ids.select(F.col("model_id").alias("_m"), F.col("treeID").alias("_t"), F.col("id").alias("_l"))
+    right = ids.select(F.col("model_id").alias("_m2"), F.col("treeID").alias("_t2"), F.col("id").alias("_r"))
+    cols = [c for c in nodes.columns]
+    distinct = nodes.distinct()
+    checked = (distinct
+               .join(left, (F.col("_m") == F.col("model_id")) & (F.col("_t") == F.col("treeID"))
+                     & (F.col("_l") == F.col("leftChild")), "left")
+               .join(right, (F.col("_m2") == F.col("model_id")) & (F.col("_t2") == F.col("treeID"))
+                     & (F.col("_r") == F.col("rightChild")), "left")
+               .withColumn("_valid", (F.col("leftChild") < 0) | (F.col("_l").isNotNull() & F.col("_r").isNotNull())))
+    best = checked.groupBy(*key).agg(
+        F.max(F.struct(F.col("_valid").alias("_valid"), F.struct(*[c for c in cols if c not in key]).alias("v")))
+        .alias("_best"))
+    return best.select(*key, "_best.v.*").select(*cols)
+
+
 class ModelStore:
     """Read access to the four model tables in ``tables_dir``."""
 
@@ -109,9 +135,8 @@ class ModelStore:
         self.tables_dir = tables_dir
         self.catalog = read_table(spark, tables_dir, "model_catalog")
         self.coefficients = read_table(spark, tables_dir, "ridge_coefficients")
-        # Repeated copies of a node or tree row describe the same thing once.
-        self.nodes = (read_table(spark, tables_dir, "model_nodes")
-                      .select("model_id", "treeID", "nodeData.*").distinct())
+        self.nodes = resolve_nodes(read_table(spark, tables_dir, "model_nodes")
+                                   .select("model_id", "treeID", "nodeData.*"))
         self.trees = (read_table(spark, tables_dir, "model_trees")
                       .select("model_id", "treeID", "metadata", "weight")
                       .dropDuplicates(["model_id", "treeID"]))
