@@ -19,11 +19,13 @@ INF = float("inf")
 def finite(name: str) -> Column:
     """True when the value is non-null, not NaN and not infinite; never null.
 
-    Spark orders NaN above every number, so ``-inf < x < inf`` rules out NaN,
-    both infinities and (through the null comparison) nulls in one test.
+    Spark orders NaN above every number, so ``-inf < x < inf`` rules out NaN
+    and both infinities; the leading null test makes the result false (not
+    null) for nulls and lets Parquet scans receive ``IsNotNull`` filters.
     """
-    c = F.col(name).cast("double")
-    return F.coalesce((c > F.lit(-INF)) & (c < F.lit(INF)), F.lit(False))
+    c = F.col(name)
+    x = c.cast("double")
+    return c.isNotNull() & (x > F.lit(-INF)) & (x < F.lit(INF))
 
 
 def all_present(cols: Sequence[str] = FEATURES) -> Column:

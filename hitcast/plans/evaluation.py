@@ -16,7 +16,8 @@ from hitcast.operators.evaluation import metric_columns, require_rows, squared_e
 from hitcast.operators.predict import pipeline_for, pred_col, with_predictions
 from hitcast.operators.quality import usable_rows
 from hitcast.operators.ranking import with_global_rank
-from hitcast.schema import LABEL
+from hitcast.functions.columns import utc_hour
+from hitcast.schema import LABEL, START
 from hitcast.sources.tables import with_file_position
 from hitcast.plans.common import current_ridge, raw_session_table, session_table, store
 
@@ -187,3 +188,35 @@ def forest_size_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation RMSE of the stored deep forest using only its first k trees, every k."""
     _, s = _staged(spark, tables_dir, "deep_forest", averaged=True)
     return s.groupBy(F.col("k").alias("trees")).agg(F.sqrt(F.avg(squared_error("p"))).alias("rmse"))
+
+
+def model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How alike every pair of stored models predicts: correlation and mean gap (log scale).
+
+    All models score the usable validation rows in one scan; the pairwise
+    statistics are one global aggregation over those prediction columns.
+    """
+    st, rows, models = _all_models(spark, tables_dir)
+    v = with_predictions(_usable_validation(spark, tables_dir), st, models)
+    pairs = [(a, b) for i, a in enumerate(rows) for b in rows[i + 1:]]
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for k, (a, b) in enumerate(pairs):
+        pa, pb = F.col(pred_col(a["model_id"])), F.col(pred_col(b["model_id"]))
+        aggs += [F.corr(pa, pb).alias(f"c{k}"), F.avg(F.abs(pa - pb)).alias(f"d{k}")]
+    wide = v.agg(*aggs)
+    per = F.array(*[F.struct(F.lit(a["model_id"]).cast("long").alias("model_a"),
+                             F.lit(b["model_id"]).cast("long").alias("model_b"),
+                             F.lit(a["family"]).alias("family_a"), F.lit(b["family"]).alias("family_b"),
+                             F.col("rows"), F.col(f"c{k}").alias("correlation"),
+                             F.col(f"d{k}").alias("mean_abs_diff"))
+                    for k, (a, b) in enumerate(pairs)])
+    return wide.select(F.inline(per))
+
+
+def residuals_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-scale residual of the current ridge model per UTC hour of session start (validation)."""
+    model = current_ridge(spark, tables_dir)
+    v = usable_rows(session_table(spark, tables_dir, "validate", extra=[START]))
+    r = v.select(utc_hour(START).alias("hour"), (F.col(LABEL) - ridge_prediction(model)).alias("residual"))
+    return r.groupBy("hour").agg(F.count(F.lit(1)).alias("rows"), F.avg("residual").alias("mean_residual"),
+                                 F.sqrt(F.avg(F.pow("residual", 2))).alias("rmse"))

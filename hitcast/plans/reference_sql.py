@@ -304,6 +304,15 @@ FROM cat p LEFT JOIN (SELECT * FROM cur WHERE k = 1) cur USING (path)
 GROUP BY p.path, cur.current_model_id, cur.family, cur.trees, cur.nodes
 """
 
+HOURLY_RESIDUALS = f"""
+WITH {CURRENT_RIDGE},
+r AS (SELECT hour(timezone('UTC', v.session_start)) AS hour, v.y - {RIDGE_P} AS residual
+      FROM sessions_validate v, current_ridge m WHERE {USABLE})
+SELECT CAST(hour AS INTEGER) AS hour, count(*) AS rows, avg(residual) AS mean_residual,
+       sqrt(avg(pow(residual, 2))) AS rmse
+FROM r GROUP BY hour
+"""
+
 # Query name -> reference SQL, for the queries SQL can state exactly.
 BY_QUERY: dict[str, str] = {
     "predict_hits": PREDICTED_HITS,
@@ -337,6 +346,7 @@ BY_QUERY: dict[str, str] = {
     "forest_importances": FOREST_FEATURE_SHARES,
     "boosted_importances": BOOSTED_FEATURE_SHARES,
     "model_inventory": SAVED_PATHS,
+    "residuals_by_hour": HOURLY_RESIDUALS,
     "predict_job": PREDICTED_HITS,
     "write_predictions": PREDICTED_HITS,
 }

@@ -135,8 +135,10 @@ class ModelStore:
         self.tables_dir = tables_dir
         self.catalog = read_table(spark, tables_dir, "model_catalog")
         self.coefficients = read_table(spark, tables_dir, "ridge_coefficients")
+        # Model tables are small and bounded and are read many times per job
+        # (sizes, current model, export), so the resolved nodes are cached.
         self.nodes = resolve_nodes(read_table(spark, tables_dir, "model_nodes")
-                                   .select("model_id", "treeID", "nodeData.*"))
+                                   .select("model_id", "treeID", "nodeData.*")).cache()
         self.trees = (read_table(spark, tables_dir, "model_trees")
                       .select("model_id", "treeID", "metadata", "weight")
                       .dropDuplicates(["model_id", "treeID"]))

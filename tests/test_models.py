@@ -178,3 +178,29 @@ def test_upsert_is_idempotent_and_incremental(spark, small, out_dir):
     assert not table.merge(second, "part-2")
     a = table.read().select("row_num", "hits", "received_at", "versions")
     assert a.exceptAll(once).count() == 0 and once.exceptAll(a).count() == 0
+
+
+def _python_prediction(model, row):
+    if model.family == "ridge":
+        return float(np.dot([row[c] for c in model.feature_cols], model.coefficients) + model.intercept)
+    values = []
+    for t in model.trees:
+        n = t.nodes[0]
+        while not n.is_leaf:
+            n = t.nodes[n.left] if row[model.feature_cols[n.feature]] <= n.threshold else t.nodes[n.right]
+        values.append(n.prediction * (1.0 if model.averaged else t.weight))
+    return float(np.mean(values) if model.averaged else np.sum(values))
+
+
+def test_model_agreement_matches_python(spark, small):
+    st = ModelStore(spark, small)
+    models = {r["model_id"]: st.model(r["model_id"], r["family"]) for r in st.with_data()}
+    v = _usable(_pandas(small, "sessions_validate"))
+    preds = {mid: np.array([_python_prediction(m, row) for _, row in v.iterrows()]) for mid, m in models.items()}
+    got = evaluation.model_agreement(spark, small).collect()
+    assert len(got) == len(models) * (len(models) - 1) // 2
+    for r in got:
+        a, b = preds[r["model_a"]], preds[r["model_b"]]
+        assert r["rows"] == len(v)
+        assert r["mean_abs_diff"] == pytest.approx(np.mean(np.abs(a - b)), rel=1e-9)
+        assert r["correlation"] == pytest.approx(np.corrcoef(a, b)[0, 1], rel=1e-7)
