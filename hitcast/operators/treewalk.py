@@ -17,54 +17,72 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitcast.functions.columns import feature_array
+from hitcast.operators.layout import spread
 from hitcast.sources.model_store import ModelStore, TreeEnsemble
 
 
-def node_table(store: ModelStore, model: TreeEnsemble) -> DataFrame:
-    """The model's nodes as (treeID, id, left, right, feature, threshold, value)."""
-    return (store.nodes.filter(F.col("model_id") == model.model_id)
-            .select(F.col("treeID").alias("_tree"), F.col("id").alias("_node"),
-                    F.col("leftChild").alias("_left"), F.col("rightChild").alias("_right"),
-                    F.col("split.featureIndex").alias("_feature"),
-                    F.get("split.leftCategoriesOrThreshold", 0).alias("_threshold"),
-                    F.col("prediction").alias("_value")))
+def node_table(store: ModelStore, models) -> DataFrame:
+    """Nodes of ``models`` as (model, tree, id, left, right, feature, threshold, value, weight, averaged).
+
+    ``weight`` is the tree's weight and ``averaged`` tells whether the model
+    averages its trees (forests) or adds them up with weights (boosting).
+    """
+    spark = store.spark
+    trees = spark.createDataFrame(
+        [(m.model_id, t.tree_id, float(t.weight), m.averaged) for m in models for t in m.trees],
+        "_model long, _tree int, _weight double, _averaged boolean")
+    ids = [m.model_id for m in models]
+    nodes = (store.nodes.filter(F.col("model_id").isin(ids))
+             .select(F.col("model_id").alias("_model"), F.col("treeID").alias("_tree"),
+                     F.col("id").alias("_node"),
+                     F.col("leftChild").alias("_left"), F.col("rightChild").alias("_right"),
+                     F.col("split.featureIndex").alias("_feature"),
+                     F.get("split.leftCategoriesOrThreshold", 0).alias("_threshold"),
+                     F.col("prediction").alias("_value")))
+    return nodes.join(F.broadcast(trees), ["_model", "_tree"])
 
 
-def walk(df: DataFrame, store: ModelStore, model: TreeEnsemble) -> DataFrame:
-    """One row per (input row, tree): the input columns plus treeID, leaf_id, leaf_value.
+def walk(df: DataFrame, store: ModelStore, models: TreeEnsemble | list[TreeEnsemble]) -> DataFrame:
+    """One row per (input row, model, tree): input columns plus model_id, treeID, leaf_id, leaf_value.
 
-    ``df`` must hold the model's feature columns with finite values.
+    All models are walked together over one scan of ``df``, which must hold
+    their feature columns (the same list for every model) with finite values.
     """
-    nodes = F.broadcast(node_table(store, model))
-    depth = max(t.depth() for t in model.trees)
-    tree_ids = F.array(*[F.lit(t.tree_id) for t in model.trees])
-    state = (df.withColumn("_x", feature_array(model.feature_cols))
-             .withColumn("_tree", F.explode(tree_ids)).withColumn("_node", F.lit(0)))
+    models = [models] if isinstance(models, TreeEnsemble) else list(models)
+    cols = models[0].feature_cols
+    if any(m.feature_cols != cols for m in models):
+        raise ValueError("models walked together must share their feature columns")
+    nodes = F.broadcast(node_table(store, models))
+    depth = max(t.depth() for m in models for t in m.trees)
+    roots = F.array(*[F.struct(F.lit(m.model_id).cast("long").alias("m"), F.lit(t.tree_id).alias("t"))
+                      for m in models for t in m.trees])
+    state = (spread(df).withColumn("_x", feature_array(cols))
+             .withColumn("_root", F.explode(roots))
+             .withColumn("_model", F.col("_root.m")).withColumn("_tree", F.col("_root.t"))
+             .withColumn("_node", F.lit(0)).drop("_root"))
+    key = ["_model", "_tree", "_node"]
     for _ in range(depth):
-        step = state.join(nodes, ["_tree", "_node"])
+        step = state.join(nodes, key)
         go_left = F.element_at("_x", F.col("_feature") + 1) <= F.col("_threshold")
         nxt = (F.when(F.col("_left") < 0, F.col("_node"))
                .when(go_left, F.col("_left")).otherwise(F.col("_right")))
-        state = step.withColumn("_node", nxt).drop("_left", "_right", "_feature", "_threshold", "_value")
-    done = state.join(nodes, ["_tree", "_node"])
+        state = step.withColumn("_node", nxt).drop("_left", "_right", "_feature", "_threshold", "_value",
+                                                   "_weight", "_averaged")
+    done = state.join(nodes, key)
     return (done.drop("_x", "_left", "_right", "_feature", "_threshold")
-            .withColumnRenamed("_tree", "treeID").withColumnRenamed("_node", "leaf_id")
-            .withColumnRenamed("_value", "leaf_value"))
-
-
-def tree_weights(model: TreeEnsemble) -> dict[int, float]:
-    return {t.tree_id: t.weight for t in model.trees}
+            .withColumnRenamed("_model", "model_id").withColumnRenamed("_tree", "treeID")
+            .withColumnRenamed("_node", "leaf_id").withColumnRenamed("_value", "leaf_value")
+            .withColumnRenamed("_weight", "tree_weight").withColumnRenamed("_averaged", "averaged"))
 
 
-def walked_prediction(walked: DataFrame, model: TreeEnsemble, keys: list[str]) -> DataFrame:
-    """Combine per-tree leaf values into the model's log-scale prediction per row.
+def walked_prediction(walked: DataFrame, keys: list[str]) -> DataFrame:
+    """Combine per-tree leaf values into each model's log-scale prediction per row.
 
-    Forests average, boosted models sum ``weight * value``; ``keys`` identify
-    an input row.
+    Forests average their trees, boosted models sum ``weight * value``;
+    ``keys`` identify an input row.
     """
-    if model.averaged:
-        agg = F.avg("leaf_value")
-    else:
-        w = F.create_map(*[x for t in model.trees for x in (F.lit(t.tree_id), F.lit(float(t.weight)))])
-        agg = F.sum(F.element_at(w, F.col("treeID")) * F.col("leaf_value"))
-    return walked.groupBy(*keys).agg(agg.alias("walk_prediction"))
+    out = walked.groupBy("model_id", *keys).agg(
+        F.avg("leaf_value").alias("_mean"), F.sum(F.col("tree_weight") * F.col("leaf_value")).alias("_sum"),
+        F.first("averaged").alias("_averaged"))
+    pred = F.when(F.col("_averaged"), F.col("_mean")).otherwise(F.col("_sum"))
+    return out.select("model_id", *keys, pred.alias("walk_prediction"))

@@ -125,7 +125,7 @@ def leaf_assignment(spark: SparkSession, tables_dir: str, path: str = "models/fo
     model = st.load(path)
     raw = raw_session_table(spark, tables_dir, "validate")
     rows = with_file_position(raw).filter(scorable()).select("row_id", KEY, *model.feature_cols)
-    return walk(rows, st, model).select("row_id", KEY, "treeID", "leaf_id", "leaf_value")
+    return walk(rows, st, [model]).select("row_id", KEY, "treeID", "leaf_id", "leaf_value")
 
 
 def top_predicted_sessions(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:

@@ -313,6 +313,117 @@ SELECT CAST(hour AS INTEGER) AS hour, count(*) AS rows, avg(residual) AS mean_re
 FROM r GROUP BY hour
 """
 
+
+def _tree_scores(families: str, where: str = "") -> str:
+    """Per usable-feature validation row and tree model: the walked log-scale prediction."""
+    return f"""
+WITH RECURSIVE {_NODES},
+vrows AS (SELECT row_number() OVER () AS rid, mixid, y, {FEATURE_ARRAY} AS x
+          FROM sessions_validate WHERE {SCORABLE} {where}),
+models AS (SELECT model_id, family FROM model_catalog
+           WHERE family IN ({families}) AND model_id IN (SELECT model_id FROM nodes)),
+roots AS (SELECT DISTINCT model_id, treeID FROM nodes WHERE model_id IN (SELECT model_id FROM models)),
+walk(rid, model_id, treeID, id) AS (
+  SELECT v.rid, t.model_id, t.treeID, 0 FROM vrows v, roots t
+  UNION ALL
+  SELECT w.rid, w.model_id, w.treeID, CASE WHEN v.x[n.f + 1] <= n.thr[1] THEN n.l ELSE n.r END
+  FROM walk w JOIN nodes n ON n.model_id = w.model_id AND n.treeID = w.treeID AND n.id = w.id
+  JOIN vrows v ON v.rid = w.rid
+  WHERE n.l >= 0),
+leaf_values AS (SELECT w.rid, w.model_id, w.treeID, n.prediction AS value
+                FROM walk w JOIN nodes n USING (model_id, treeID, id) WHERE n.l < 0),
+weights AS (SELECT DISTINCT model_id, treeID, weight FROM model_trees),
+tree_scores AS (
+  SELECT l.rid, l.model_id,
+         CASE WHEN m.family = 'boosted' THEN sum(t.weight * l.value) ELSE avg(l.value) END AS prediction
+  FROM leaf_values l JOIN models m USING (model_id) LEFT JOIN weights t USING (model_id, treeID)
+  GROUP BY l.rid, l.model_id, m.family)"""
+
+
+FOREST_SCORES = _tree_scores("'forest'") + """
+SELECT s.model_id, v.mixid, v.y, s.prediction FROM tree_scores s JOIN vrows v USING (rid)
+"""
+BOOSTED_SCORES = _tree_scores("'boosted'") + """
+SELECT s.model_id, v.mixid, v.y, s.prediction FROM tree_scores s JOIN vrows v USING (rid)
+"""
+DEEP_FOREST_SCORES = _tree_scores("'deep_forest'") + """
+SELECT s.model_id, v.mixid, v.y, s.prediction FROM tree_scores s JOIN vrows v USING (rid)
+"""
+
+_ALL_SCORES = _tree_scores("'forest', 'boosted', 'deep_forest'", "AND isfinite(y)") + f""",
+ridge_models AS (SELECT r.* FROM ridge_coefficients r WHERE r.model_id IN (SELECT model_id FROM model_catalog)),
+all_scores AS (
+  SELECT s.model_id, v.y, s.prediction FROM tree_scores s JOIN vrows v USING (rid)
+  UNION ALL
+  SELECT m.model_id, v.y, {_dot("m")} AS prediction
+  FROM sessions_validate v, ridge_models m WHERE {USABLE}),
+metrics AS (
+  SELECT a.model_id, c.family, c.path, c.saved_at, count(*) AS rows,
+         avg(pow(exp(a.y) - exp(a.prediction), 2)) AS mse,
+         sqrt(avg(pow(exp(a.y) - exp(a.prediction), 2))) AS rmse,
+         sqrt(avg(pow(a.y - a.prediction, 2))) AS log_rmse
+  FROM all_scores a JOIN model_catalog c USING (model_id)
+  GROUP BY a.model_id, c.family, c.path, c.saved_at)"""
+
+MODEL_COMPARISON = _ALL_SCORES + """
+SELECT model_id, family, path, rows, mse, rmse, log_rmse FROM metrics
+"""
+
+LOG_SCALE_ERRORS = _ALL_SCORES + """
+SELECT model_id, family, log_rmse FROM metrics
+"""
+
+BEST_MODEL = _ALL_SCORES + """,
+ranked AS (SELECT *, rmse <= min(rmse) OVER () * (1 + 1e-12) AS tie,
+                  row_number() OVER (ORDER BY rmse, model_id) AS pos FROM metrics)
+SELECT model_id, family, rmse, (SELECT rmse FROM ranked WHERE pos = 2) AS runner_up_rmse
+FROM ranked ORDER BY tie DESC, saved_at DESC, model_id DESC LIMIT 1
+"""
+
+
+def _validate_job(path: str) -> str:
+    return _ALL_SCORES + f""",
+current AS (SELECT model_id FROM metrics WHERE path = '{path}' ORDER BY saved_at DESC, model_id DESC LIMIT 1)
+SELECT m.model_id, m.rows, (SELECT count(*) FROM sessions_validate WHERE NOT ({USABLE})) AS quarantined,
+       m.mse, m.rmse
+FROM metrics m JOIN current USING (model_id)
+"""
+
+
+RIDGE_VALIDATION = _validate_job("models/ridge")
+FOREST_VALIDATION = _validate_job("models/forest")
+BOOSTED_VALIDATION = _validate_job("models/boosted")
+DEEP_FOREST_VALIDATION = _validate_job("models/deep_forest")
+
+STREAMED_PREDICTIONS = f"""
+WITH {CURRENT_RIDGE}
+SELECT s.mixid AS row_num, exp({RIDGE_P}) AS hits, s.received_at
+FROM sessions_score s, current_ridge m
+WHERE {SCORABLE}
+"""
+
+HOURLY_STREAM_TOTALS = f"""
+WITH {CURRENT_RIDGE},
+h AS (SELECT date_trunc('hour', timezone('UTC', s.session_start)) AS hour,
+             timezone('UTC', s.received_at) > date_trunc('hour', timezone('UTC', s.session_start)) + INTERVAL 3 HOUR
+               AS late,
+             {SCORABLE} AS usable, exp({RIDGE_P}) AS hits
+      FROM sessions_score s, current_ridge m)
+SELECT hour, count(*) FILTER (WHERE usable AND NOT late) AS sessions,
+       sum(hits) FILTER (WHERE usable AND NOT late) AS total_hits,
+       count(*) FILTER (WHERE late) AS late_dropped
+FROM h GROUP BY hour
+"""
+
+CURRENT_PREDICTIONS = f"""
+WITH {CURRENT_RIDGE},
+p AS (SELECT s.mixid AS row_num, exp({RIDGE_P}) AS hits, s.received_at, s.session_start
+      FROM sessions_score s, current_ridge m WHERE {SCORABLE} AND s.mixid IS NOT NULL)
+SELECT row_num, arg_max(hits, (received_at, session_start, hits)) AS hits, max(received_at) AS received_at,
+       count(*) AS versions
+FROM p GROUP BY row_num
+"""
+
 # Query name -> reference SQL, for the queries SQL can state exactly.
 BY_QUERY: dict[str, str] = {
     "predict_hits": PREDICTED_HITS,
@@ -347,6 +458,19 @@ BY_QUERY: dict[str, str] = {
     "boosted_importances": BOOSTED_FEATURE_SHARES,
     "model_inventory": SAVED_PATHS,
     "residuals_by_hour": HOURLY_RESIDUALS,
+    "score_forest": FOREST_SCORES,
+    "score_boosted": BOOSTED_SCORES,
+    "score_deep_forest": DEEP_FOREST_SCORES,
+    "compare_models": MODEL_COMPARISON,
+    "log_rmse": LOG_SCALE_ERRORS,
+    "champion_model": BEST_MODEL,
+    "validate_ridge_job": RIDGE_VALIDATION,
+    "validate_forest_job": FOREST_VALIDATION,
+    "validate_boosted_job": BOOSTED_VALIDATION,
+    "validate_deep_forest_job": DEEP_FOREST_VALIDATION,
+    "streaming_predict": STREAMED_PREDICTIONS,
+    "streaming_hourly_hits": HOURLY_STREAM_TOTALS,
+    "upsert_predictions": CURRENT_PREDICTIONS,
     "predict_job": PREDICTED_HITS,
     "write_predictions": PREDICTED_HITS,
 }
