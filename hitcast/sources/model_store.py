@@ -135,17 +135,28 @@ class ModelStore:
         self.tables_dir = tables_dir
         self.catalog = read_table(spark, tables_dir, "model_catalog")
         self.coefficients = read_table(spark, tables_dir, "ridge_coefficients")
-        # Model tables are small and bounded and are read many times per job
-        # (sizes, current model, export), so the resolved nodes are cached.
-        self.nodes = resolve_nodes(read_table(spark, tables_dir, "model_nodes")
-                                   .select("model_id", "treeID", "nodeData.*")).cache()
+        self._raw_nodes = read_table(spark, tables_dir, "model_nodes")
+        self._nodes: DataFrame | None = None
         self.trees = (read_table(spark, tables_dir, "model_trees")
                       .select("model_id", "treeID", "metadata", "weight")
                       .dropDuplicates(["model_id", "treeID"]))
 
+    @property
+    def nodes(self) -> DataFrame:
+        """Node rows, one per (model_id, treeID, id), split fields flattened.
+
+        Model tables are small and bounded and per-node work reads them many
+        times per job (walks, exports, inspection), so they are resolved once
+        and cached.
+        """
+        if self._nodes is None:
+            self._nodes = resolve_nodes(self._raw_nodes.select("model_id", "treeID", "nodeData.*")).cache()
+        return self._nodes
+
     def data_sizes(self) -> DataFrame:
         """Per model_id with data: trees and nodes (0, 0 for linear models)."""
-        tree_sizes = self.nodes.groupBy("model_id").agg(
+        ids = self._raw_nodes.select("model_id", "treeID", F.col("nodeData.id").alias("id")).distinct()
+        tree_sizes = ids.groupBy("model_id").agg(
             F.countDistinct("treeID").cast("int").alias("trees"),
             F.count(F.lit(1)).alias("nodes"))
         ridge_sizes = self.coefficients.select(
