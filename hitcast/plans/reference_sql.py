@@ -424,6 +424,116 @@ SELECT row_num, arg_max(hits, (received_at, session_start, hits)) AS hits, max(r
 FROM p GROUP BY row_num
 """
 
+
+def _ridge_fit(penalties: str) -> str:
+    """CTEs ``fits(lam, b, intercept)``: the ridge solution per penalty, by Gauss-Jordan.
+
+    The system (C + (lam / sy) diag(C)) b = c is built from covar_pop over the
+    usable training rows; a zero-variance feature gets a unit row and b = 0.
+    The matrix is symmetric positive definite, so no pivoting is needed.
+    """
+    n = len(FEATURES)
+    x = [f"CAST({c} AS DOUBLE)" for c in FEATURES]
+    cov = "[" + ", ".join("[" + ", ".join(f"covar_pop({x[i]}, {x[j]})" for j in range(n)) + "]"
+                          for i in range(n)) + "]"
+    cxy = "[" + ", ".join(f"covar_pop({x[i]}, y)" for i in range(n)) + "]"
+    mx = "[" + ", ".join(f"avg({x[i]})" for i in range(n)) + "]"
+    return f"""
+train_stats AS (
+  SELECT {cov} AS cm, {cxy} AS cy, stddev_pop(y) AS sy, {mx} AS mx, avg(y) AS my
+  FROM sessions_train WHERE {USABLE}),
+penalties AS (SELECT CAST(unnest({penalties}) AS DOUBLE) AS lam),
+augmented AS (
+  SELECT lam, mx, my, list_transform(range(1, {n + 1}), lambda i:
+           list_transform(range(1, {n + 2}), lambda j:
+             CASE WHEN j = {n + 1} THEN (CASE WHEN cm[i][i] > 0 THEN cy[i] ELSE 0.0 END)
+                  WHEN cm[i][i] = 0 THEN (CASE WHEN i = j THEN 1.0 ELSE 0.0 END)
+                  WHEN i = j THEN cm[i][j] * (1 + lam / sy)
+                  ELSE cm[i][j] END)) AS m
+  FROM train_stats, penalties),
+elimination(lam, k, m) AS (
+  SELECT lam, 1, m FROM augmented
+  UNION ALL
+  SELECT lam, k + 1, list_transform(range(1, {n + 1}), lambda r:
+           CASE WHEN r = k THEN list_transform(m[k], lambda v: v / m[k][k])
+                ELSE list_transform(range(1, {n + 2}), lambda j: m[r][j] - m[r][k] * (m[k][j] / m[k][k])) END)
+  FROM elimination WHERE k <= {n}),
+solved AS (SELECT lam, list_transform(m, lambda row: row[{n + 1}]) AS b FROM elimination WHERE k = {n + 1}),
+fits AS (
+  SELECT s.lam, s.b, a.my - list_sum(list_transform(range(1, {n + 1}), lambda i: a.mx[i] * s.b[i])) AS intercept
+  FROM solved s JOIN augmented a USING (lam))"""
+
+
+def _fit_dot(fit: str) -> str:
+    terms = " + ".join(f"{fit}.b[{i + 1}] * CAST({c} AS DOUBLE)" for i, c in enumerate(FEATURES))
+    return f"(({terms}) + {fit}.intercept)"
+
+
+FORECAST_HITS = f"""
+WITH RECURSIVE {_ridge_fit("[0.3]")}
+SELECT s.mixid AS row_num, exp({_fit_dot("f")}) AS hits
+FROM sessions_score s, fits f
+WHERE {SCORABLE}
+"""
+
+RIDGE_COEFFICIENTS = f"""
+WITH RECURSIVE {_ridge_fit("[0.3]")}
+SELECT -1 AS feature_index, '(intercept)' AS feature, intercept AS coefficient FROM fits
+UNION ALL
+SELECT CAST(i - 1 AS INTEGER), ({list(FEATURES)})[i], b[i] FROM fits, range(1, {len(FEATURES) + 1}) t(i)
+"""
+
+PENALTY_PATH = f"""
+WITH RECURSIVE {_ridge_fit("[0.0, 0.01, 0.03, 0.1, 0.3, 1.0, 3.0]")}
+SELECT f.lam AS reg_param, f.intercept, sqrt(list_sum(list_transform(f.b, lambda v: v * v))) AS l2_norm,
+       sqrt(avg(pow(exp(v.y) - exp({_fit_dot("f")}), 2))) AS rmse
+FROM fits f, sessions_validate v
+WHERE {USABLE}
+GROUP BY f.lam, f.intercept, f.b
+"""
+
+
+LEAF_RULES = f"""
+WITH RECURSIVE {_NODES},
+forest AS (SELECT c.model_id, c.feature_cols FROM model_catalog c
+           WHERE c.path = 'models/forest' AND c.model_id IN (SELECT model_id FROM nodes)
+           ORDER BY c.saved_at DESC, c.model_id DESC LIMIT 1),
+fn AS (SELECT n.* FROM nodes n JOIN forest USING (model_id)),
+edges AS (
+  SELECT p.treeID, p.id AS parent, e.child,
+         (SELECT feature_cols FROM forest)[p.f + 1] || IF(e.side = 0, ' <= ', ' > ') || CAST(p.thr[1] AS VARCHAR)
+           AS cond
+  FROM fn p, (SELECT 0 AS side UNION ALL SELECT 1) s,
+       LATERAL (SELECT s.side AS side, IF(s.side = 0, p.l, p.r) AS child) e
+  WHERE p.l >= 0),
+paths(treeID, id, rule) AS (
+  SELECT treeID, id, CAST(NULL AS VARCHAR) FROM fn WHERE id = 0
+  UNION ALL
+  SELECT e.treeID, e.child, IF(w.rule IS NULL, e.cond, w.rule || ' AND ' || e.cond)
+  FROM paths w JOIN edges e ON e.treeID = w.treeID AND e.parent = w.id)
+SELECT n.treeID, n.id AS leaf_id, n.prediction, n.w AS training_weight, coalesce(p.rule, 'TRUE') AS rule
+FROM fn n JOIN paths p USING (treeID, id) WHERE n.l < 0
+"""
+
+
+def _staged_sql(family: str, averaged: bool, k_name: str, with_log: bool) -> str:
+    step = "sum(l.value) OVER w / count(*) OVER w" if averaged else "sum(t.weight * l.value) OVER w"
+    log = ", sqrt(avg(pow(y - p, 2))) AS log_rmse" if with_log else ""
+    return _tree_scores(f"'{family}'", "AND isfinite(y)") + f""",
+latest AS (SELECT model_id FROM model_catalog WHERE family = '{family}' AND model_id IN (SELECT model_id FROM models)
+           ORDER BY saved_at DESC, model_id DESC LIMIT 1),
+staged AS (
+  SELECT l.rid, CAST(row_number() OVER w AS INTEGER) AS k, {step} AS p
+  FROM leaf_values l JOIN latest USING (model_id) LEFT JOIN weights t USING (model_id, treeID)
+  WINDOW w AS (PARTITION BY l.rid ORDER BY l.treeID ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT k AS {k_name}, sqrt(avg(pow(exp(y) - exp(p), 2))) AS rmse{log}
+FROM staged JOIN vrows USING (rid) GROUP BY k
+"""
+
+
+BOOSTED_ROUNDS = _staged_sql("boosted", averaged=False, k_name="rounds", with_log=True)
+FOREST_SIZES = _staged_sql("deep_forest", averaged=True, k_name="trees", with_log=False)
+
 # Query name -> reference SQL, for the queries SQL can state exactly.
 BY_QUERY: dict[str, str] = {
     "predict_hits": PREDICTED_HITS,
@@ -471,6 +581,12 @@ BY_QUERY: dict[str, str] = {
     "streaming_predict": STREAMED_PREDICTIONS,
     "streaming_hourly_hits": HOURLY_STREAM_TOTALS,
     "upsert_predictions": CURRENT_PREDICTIONS,
+    "hits_forecast": FORECAST_HITS,
+    "train_ridge_job": RIDGE_COEFFICIENTS,
+    "ridge_regularization_path": PENALTY_PATH,
+    "leaf_rules": LEAF_RULES,
+    "boosted_staged_rmse": BOOSTED_ROUNDS,
+    "forest_size_curve": FOREST_SIZES,
     "predict_job": PREDICTED_HITS,
     "write_predictions": PREDICTED_HITS,
 }
