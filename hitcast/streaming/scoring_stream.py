@@ -27,8 +27,14 @@ from hitcast.operators.quality import quarantine
 from hitcast.schema import KEY, OUT_KEY, OUT_VALUE, RECEIVED, START
 from hitcast.sources.model_store import RidgeModel
 
-ALLOWED_LATENESS = "3 hours"  # one hour of data plus two hours of allowed lateness
+# A row counts for its session-start hour if it arrives within one hour of data
+# plus two hours of allowed lateness after the hour starts.
 ALLOWED_LATENESS_SECONDS = 3 * 3600
+# How far arrival order may run backwards in the feed. The watermark trails the
+# newest hour seen by the lateness window plus this slack, so the engine never
+# drops a row the lateness rule would count; the rule itself decides lateness.
+ARRIVAL_DISORDER_SECONDS = 3600
+WATERMARK_DELAY = f"{ALLOWED_LATENESS_SECONDS + ARRIVAL_DISORDER_SECONDS} seconds"
 
 
 def read_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
@@ -83,7 +89,7 @@ def start_hourly_hits(stream: DataFrame, model: RidgeModel, out_dir: str,
     """Start the hourly totals query and the late-row query; returns both."""
     rows = _hourly_rows(stream, model)
     counted = (rows.filter(F.col("usable") & ~F.col("late")).select("hour", "hits")
-               .withWatermark("hour", ALLOWED_LATENESS)
+               .withWatermark("hour", WATERMARK_DELAY)
                .groupBy("hour").agg(F.count(F.lit(1)).alias("sessions"), F.sum("hits").alias("total_hits")))
     hourly = (counted.writeStream.outputMode("append").format("parquet")
               .option("path", f"{out_dir}/hourly")
