@@ -4,7 +4,6 @@ import os
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from hitcast.plans import predictions
 from hitcast.schema import FEATURES
