@@ -42,14 +42,34 @@ def _metadata(spark: SparkSession, cls: str, uid: str, params: dict, extra: dict
     return meta
 
 
+def _fs_path(spark: SparkSession, path: str):
+    """A Hadoop path and its file system, for any storage Spark can write to."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def _write_json(spark: SparkSession, obj: dict, path: str, mode: str) -> None:
-    spark.createDataFrame([(json.dumps(obj),)], "value string").coalesce(1).write.mode(mode).text(path)
+    """Write one JSON line as ``<path>/part-00000``, the layout Spark ML reads metadata from.
+
+    A few hundred bytes written straight through the Hadoop file system API,
+    instead of a Spark job per file.
+    """
+    fs, folder = _fs_path(spark, path)
+    replace = mode == "overwrite"
+    if fs.exists(folder) and not replace:
+        raise PathExistsError(f"{path} already exists")
+    fs.mkdirs(folder)
+    jvm = spark.sparkContext._jvm
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(folder, "part-00000"), replace)
+    try:
+        out.write(bytearray((json.dumps(obj) + "\n").encode("utf-8")))
+    finally:
+        out.close()
+    fs.create(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"), True).close()
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _fs_path(spark, path)
     return fs.exists(jpath)
 
 
