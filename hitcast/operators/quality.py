@@ -17,8 +17,10 @@ def quarantine(df: DataFrame, cols: Sequence[str] = FEATURES, label: str | None
     A row is unusable when a feature is null, NaN or infinite, or (when
     ``label`` is given) the label is. The first failing check names the reason.
     """
+    ok = usable(cols, label) if label is not None else scorable(cols)
     r = quarantine_reason(cols, label)
-    return (df.withColumn("_why", r).filter(F.col("_why").isNotNull())
+    # The cheap usability test runs first; reasons are worked out only for the rest.
+    return (df.filter(~ok).withColumn("_why", r).filter(F.col("_why").isNotNull())
             .withColumn("reason", F.col("_why.reason"))
             .withColumn("column", F.col("_why.column")).drop("_why"))
 
