@@ -413,6 +413,7 @@ SELECT hour, count(*) FILTER (WHERE usable AND NOT late) AS sessions,
        sum(hits) FILTER (WHERE usable AND NOT late) AS total_hits,
        count(*) FILTER (WHERE late) AS late_dropped
 FROM h GROUP BY hour
+HAVING count(*) FILTER (WHERE late OR usable) > 0
 """
 
 CURRENT_PREDICTIONS = f"""
