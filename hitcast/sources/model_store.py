@@ -245,6 +245,25 @@ class ModelStore:
         return self.ridge(model_id) if family == "ridge" else self.ensemble(model_id)
 
     def load(self, path: str) -> RidgeModel | TreeEnsemble:
-        """The model a load of ``path`` returns, its family read from the catalog."""
-        row = self.current(path)
-        return self.model(row["model_id"], row["family"])
+        """The model a load of ``path`` returns, its family read from the catalog.
+
+        One small query finds the path's saves, whether each has data, and the
+        coefficients of linear ones; a linear model needs nothing more.
+        """
+        saves = self.catalog.filter(F.col("path") == path).select(
+            "model_id", "family", "saved_at", "feature_cols")
+        trees = self._raw_nodes.select("model_id").distinct().withColumn("_nodes", F.lit(True))
+        coefs = self.coefficients.select("model_id", "intercept", "coefficients").dropDuplicates(["model_id"])
+        rows = (saves.join(F.broadcast(coefs), "model_id", "left")
+                .join(F.broadcast(trees), "model_id", "left").collect())
+        with_data = [r for r in rows if r["coefficients"] is not None or r["_nodes"]]
+        if not with_data:
+            raise LookupError(f"no saved model with data at {path!r}")
+        best = max(with_data, key=lambda r: (r["saved_at"], r["model_id"]))
+        if best["family"] == "ridge" and best["coefficients"] is not None:
+            cols = tuple(best["feature_cols"])
+            coefs = tuple(float(x) for x in best["coefficients"])
+            if len(cols) != len(coefs):
+                raise ValueError(f"model {best['model_id']}: {len(coefs)} coefficients for features {cols}")
+            return RidgeModel(int(best["model_id"]), float(best["intercept"]), coefs, cols, path=path)
+        return self.model(best["model_id"], best["family"])
