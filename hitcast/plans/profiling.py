@@ -75,32 +75,33 @@ def convert_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return again.select(KEY, "features", same_values("features", "first").alias("same"))
 
 
-def _stats(df: DataFrame, cols, split: str) -> DataFrame:
-    """rows, nulls, nonfinite and finite-value mean/stddev/min/max per column, one scan."""
+def _all_stats(spark, tables_dir) -> DataFrame:
+    """Per table and column: rows, nulls, non-finite values and finite-value statistics.
+
+    The three tables are stacked (the scoring table has no label) and
+    aggregated by table in one grouped aggregation; each column's statistics
+    are then turned into rows.
+    """
+    cols = list(FEATURES) + [LABEL]
+    stacked = None
+    for split in SPLITS:
+        t = session_table(spark, tables_dir, split).withColumn("split", F.lit(split))
+        stacked = t if stacked is None else stacked.unionByName(t, allowMissingColumns=True)
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
         ok = finite(c)
-        fx = F.when(ok, x)
+        fx = F.when(ok, F.col(c).cast("double"))
         aggs += [F.count_if(F.col(c).isNull()).alias(f"nl{i}"),
                  F.count_if(F.col(c).isNotNull() & ~ok).alias(f"nf{i}"),
                  F.avg(fx).alias(f"mu{i}"), F.stddev_pop(fx).alias(f"sd{i}"),
                  F.min(fx).alias(f"lo{i}"), F.max(fx).alias(f"hi{i}")]
-    per = F.array(*[F.struct(F.lit(split).alias("split"), F.lit(c).alias("feature"), F.col("rows"),
-                             F.col(f"nl{i}").alias("nulls"), F.col(f"nf{i}").alias("nonfinite"),
-                             F.col(f"mu{i}").alias("mean"), F.col(f"sd{i}").alias("stddev"),
-                             F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
-                    for i, c in enumerate(cols)])
-    return df.agg(*aggs).select(F.inline(per))
-
-
-def _all_stats(spark, tables_dir) -> DataFrame:
-    out = None
-    for split in SPLITS:
-        cols = list(FEATURES) + ([LABEL] if split != "score" else [])
-        s = _stats(session_table(spark, tables_dir, split), cols, split)
-        out = s if out is None else out.unionByName(s)
-    return out
+    per = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"nl{i}").alias("nulls"),
+                             F.col(f"nf{i}").alias("nonfinite"), F.col(f"mu{i}").alias("mean"),
+                             F.col(f"sd{i}").alias("stddev"), F.col(f"lo{i}").alias("min"),
+                             F.col(f"hi{i}").alias("max")) for i, c in enumerate(cols)])
+    out = stacked.groupBy("split").agg(*aggs).select("split", "rows", F.inline(per))
+    out = out.filter(~((F.col("split") == "score") & (F.col("feature") == LABEL)))
+    return out.select("split", "feature", "rows", "nulls", "nonfinite", "mean", "stddev", "min", "max")
 
 
 def feature_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -213,15 +213,17 @@ class ModelStore:
             raise LookupError(f"model {model_id} is not in the catalog")
         c = cat[0]
         mine = self.nodes.filter(F.col("model_id") == model_id)
-        n = mine.count()
-        if n == 0:
+        # At most one row past the bound is fetched, so an oversized model never
+        # reaches the driver whole.
+        node_rows = mine.limit(MAX_MODEL_NODES + 1).collect()
+        if not node_rows:
             raise LookupError(f"model {model_id} has no node rows")
-        if n > MAX_MODEL_NODES:
-            raise ValueError(f"model {model_id} has {n} nodes, above {MAX_MODEL_NODES}")
+        if len(node_rows) > MAX_MODEL_NODES:
+            raise ValueError(f"model {model_id} has more than {MAX_MODEL_NODES} nodes")
         weights = {r["treeID"]: (float(r["weight"]), r["metadata"]) for r in
                    self.trees.filter(F.col("model_id") == model_id).collect()}
         by_tree: dict[int, dict[int, Node]] = {}
-        for r in mine.collect():
+        for r in node_rows:
             split = r["split"]
             thr = split["leftCategoriesOrThreshold"] if split is not None else None
             node = Node(int(r["id"]), float(r["prediction"]), float(r["impurity"]),
