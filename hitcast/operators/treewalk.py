@@ -7,7 +7,7 @@ node table of one model is small and bounded (at most numTrees *
 (2^(maxDepth+1) - 1) rows, checked by the model store), so every step is a
 broadcast hash join: the whole walk is one pipelined stage with no shuffle.
 
-This is the reference walk the native Spark ML scorer is checked against, and
+This is the independent walk the native Spark ML scorer is checked against, and
 it gives each row's leaf in each tree.
 """
 
