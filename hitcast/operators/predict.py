@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitcast.functions.models import ridge_prediction
-from hitcast.operators.layout import spread
 from hitcast.session import run_dir
 from hitcast.sources.model_files import export_model
 from hitcast.sources.model_store import ModelStore, RidgeModel, TreeEnsemble
@@ -48,7 +47,7 @@ def with_predictions(df: DataFrame, store: ModelStore,
     ``df`` must hold each model's feature columns with finite values.
     """
     trees = [m for m in models if not isinstance(m, RidgeModel)]
-    out = spread(df) if trees else df
+    out = df
     vectors: dict[tuple[str, ...], str] = {}
     for m in models:
         if isinstance(m, RidgeModel):

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitcast.functions.columns import feature_array
-from hitcast.operators.layout import spread
 from hitcast.sources.model_store import ModelStore, TreeEnsemble
 
 
@@ -56,7 +55,7 @@ def walk(df: DataFrame, store: ModelStore, models: TreeEnsemble | list[TreeEnsem
     depth = max(t.depth() for m in models for t in m.trees)
     roots = F.array(*[F.struct(F.lit(m.model_id).cast("long").alias("m"), F.lit(t.tree_id).alias("t"))
                       for m in models for t in m.trees])
-    state = (spread(df).withColumn("_x", feature_array(cols))
+    state = (df.withColumn("_x", feature_array(cols))
              .withColumn("_root", F.explode(roots))
              .withColumn("_model", F.col("_root.m")).withColumn("_tree", F.col("_root.t"))
              .withColumn("_node", F.lit(0)).drop("_root"))

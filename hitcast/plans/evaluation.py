@@ -147,7 +147,7 @@ def _leaf_values(model, leaves_col: str):
     return cols
 
 
-def _staged(spark, tables_dir, family: str, averaged: bool):
+def _staged(spark, tables_dir, path: str, averaged: bool):
     """Per usable validation row and k, the prediction of the model's first k trees.
 
     Spark ML reports, per tree, the pre-order ordinal of the leaf a row lands
@@ -156,11 +156,7 @@ def _staged(spark, tables_dir, family: str, averaged: bool):
     row per (input row, k).
     """
     st = store(spark, tables_dir)
-    rows = st.with_data(family)
-    if not rows:
-        raise LookupError(f"no stored {family} model with data")
-    latest = max(rows, key=lambda r: (r["saved_at"], r["model_id"]))
-    model = st.ensemble(latest["model_id"])
+    model = st.ensemble(st.current(path)["model_id"])
     reg = pipeline_for(st, model.model_id).stages[-1].copy()
     reg.setFeaturesCol("_f").setLeafCol("_leaves").setPredictionCol("_pred")
     v = VectorAssembler(inputCols=list(model.feature_cols), outputCol="_f").transform(
@@ -180,13 +176,13 @@ def _staged(spark, tables_dir, family: str, averaged: bool):
 
 def boosted_staged_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation RMSE of the stored boosted model after each boosting round."""
-    _, s = _staged(spark, tables_dir, "boosted", averaged=False)
+    _, s = _staged(spark, tables_dir, "models/boosted", averaged=False)
     return s.groupBy(F.col("k").alias("rounds")).agg(*metric_columns("p")[1:])
 
 
 def forest_size_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation RMSE of the stored deep forest using only its first k trees, every k."""
-    _, s = _staged(spark, tables_dir, "deep_forest", averaged=True)
+    _, s = _staged(spark, tables_dir, "models/deep_forest", averaged=True)
     return s.groupBy(F.col("k").alias("trees")).agg(F.sqrt(F.avg(squared_error("p"))).alias("rmse"))
 
 

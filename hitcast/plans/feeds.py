@@ -36,9 +36,8 @@ def streaming_hourly_hits(spark: SparkSession, tables_dir: str, out_dir: str | N
     out = out_dir or run_dir(spark, "streaming_hourly_hits")
     model = current_ridge(spark, tables_dir)
     source = table_path(tables_dir, "sessions_score")
-    for _ in range(2):  # the second start resumes from the checkpoints
-        for q in start_hourly_hits(read_stream(spark, source), model, out):
-            q.awaitTermination()
+    for _ in range(2):  # the second start resumes from the checkpoint
+        start_hourly_hits(read_stream(spark, source), model, out).awaitTermination()
     return hourly_result(spark, out)
 
 

@@ -12,17 +12,18 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitcast.functions.columns import scorable
 from hitcast.functions.models import ridge_prediction
 from hitcast.operators.evaluation import squared_error
 from hitcast.operators.inspection import importances
 from hitcast.operators.predict import pipeline_for, pred_col, with_predictions
 from hitcast.operators.quality import quarantine, usable_rows, write_quarantine
-from hitcast.operators.ridge import moments, solve
+from hitcast.operators.ridge import fit_ridge_pipeline, linear_part, moments, solve
 from hitcast.operators.scoring import to_hits
-from hitcast.operators.training import fit_ridge_pipeline, fit_trees, tree_shapes
+from hitcast.operators.training import fit_trees, tree_shapes
 from hitcast.schema import DEFAULT_SEED, FEATURES, KEY, LABEL
 from hitcast.session import run_dir, shared_dir
-from hitcast.sources.model_files import (ensemble_tables, export_model, load_model, native_predictions,
+from hitcast.sources.model_files import (check_free, ensemble_tables, export_model, load_model, native_predictions,
                                          save_model)
 from hitcast.sources.model_store import RidgeModel
 from hitcast.sources.prediction_files import read_predictions, write_predictions
@@ -49,13 +50,14 @@ def train_ridge_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
                     reg_param: float = 0.3) -> DataFrame:
     """Fit the ridge preset on the training table, save it, and list its coefficients.
 
-    The coefficients solve the standardised-penalty normal equations exactly
-    (zero-variance features get 0); the model is saved as a Spark ML pipeline
-    (assembler plus linear model), replacing what is at the path.
+    Features without variance get coefficient 0. The model is saved as a Spark ML
+    pipeline (assembler plus linear model), replacing what is at the path.
     """
     out = out_dir or run_dir(spark, "train_ridge")
     train = _usable(spark, tables_dir, "train", f"{out}/quarantine")
-    _, model = fit_ridge_pipeline(train, f"{out}/model", reg_param)
+    fitted = fit_ridge_pipeline(train, reg_param)
+    save_model(fitted, f"{out}/model")
+    model = linear_part(fitted)
     rows = [(-1, "(intercept)", float(model.intercept))]
     rows += [(i, c, float(b)) for i, (c, b) in enumerate(zip(model.feature_cols, model.coefficients))]
     return spark.createDataFrame(rows, "feature_index int, feature string, coefficient double")
@@ -63,6 +65,8 @@ def train_ridge_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def _train_trees(spark, tables_dir, preset, out_dir, overwrite, with_weight):
     out = out_dir or run_dir(spark, f"train_{preset}")
+    if not overwrite:
+        check_free(spark, f"{out}/model")  # before the fit, not after it
     train = _usable(spark, tables_dir, "train", f"{out}/quarantine")
     model = fit_trees(train, preset, seed=DEFAULT_SEED)
     save_model(model, f"{out}/model", overwrite=overwrite)
@@ -188,20 +192,21 @@ def save_load_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
     Each model is loaded as a Spark ML pipeline, saved again (overwriting the
     target), loaded back with its family read from the saved metadata, and
-    both versions score the usable validation rows in one pass.
+    both versions score every validation row with usable features in one pass;
+    the rows need no label.
     """
     out = out_dir or run_dir(spark, "save_load_roundtrip")
     st = store(spark, tables_dir)
-    rows = _usable(spark, tables_dir, "validate").select(KEY, *FEATURES)
+    rows = session_table(spark, tables_dir, "validate").filter(scorable()).select(KEY, *FEATURES)
     results = None
     for r in st.with_data():
         before = pipeline_for(st, r["model_id"])
         target = f"{out}/{r['model_id']}"
         save_model(before, target, overwrite=True)
-        after, _ = load_model(spark, target)
+        after, family = load_model(spark, target)
         a = native_predictions(before, rows, "_a")
         b = native_predictions(after, a, "_b")
-        res = b.agg(F.lit(r["model_id"]).cast("long").alias("model_id"), F.lit(r["family"]).alias("family"),
+        res = b.agg(F.lit(r["model_id"]).cast("long").alias("model_id"), F.lit(family).alias("family"),
                     F.count(F.lit(1)).alias("rows"),
                     F.count_if(~F.col("_a").eqNullSafe(F.col("_b"))).alias("mismatches"))
         results = res if results is None else results.unionByName(res)
@@ -224,7 +229,9 @@ def persist_deep_forest(spark: SparkSession, tables_dir: str, out_dir: str | Non
     try:
         model.write().save(target)
         failed = False
-    except Exception:
+    except Exception as error:  # Spark ML has no class of its own for this
+        if "already exists" not in str(error):
+            raise
         failed = True
     again, _ = load_model(spark, target)
     unchanged = sum(t.numNodes for t in again.stages[-1].trees) == nodes
@@ -244,8 +251,9 @@ def train_validate_all(spark: SparkSession, tables_dir: str, out_dir: str | None
     shared_dir(spark)
     train = train.checkpoint(eager=True)
     validate = _usable(spark, tables_dir, "validate").select(*FEATURES, LABEL)
-    ridge_model, ridge = fit_ridge_pipeline(train, f"{out}/ridge")
-    scored = validate.withColumn("p_ridge", ridge_prediction(ridge))
+    ridge = fit_ridge_pipeline(train)
+    save_model(ridge, f"{out}/ridge")
+    scored = validate.withColumn("p_ridge", ridge_prediction(linear_part(ridge)))
     for preset in ("forest", "boosted", "deep_forest"):
         m = fit_trees(train, preset)
         save_model(m, f"{out}/{preset}")

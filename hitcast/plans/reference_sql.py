@@ -410,7 +410,7 @@ h AS (SELECT date_trunc('hour', timezone('UTC', s.session_start)) AS hour,
              {SCORABLE} AS usable, exp({RIDGE_P}) AS hits
       FROM sessions_score s, current_ridge m)
 SELECT hour, count(*) FILTER (WHERE usable AND NOT late) AS sessions,
-       sum(hits) FILTER (WHERE usable AND NOT late) AS total_hits,
+       coalesce(sum(hits) FILTER (WHERE usable AND NOT late), 0) AS total_hits,
        count(*) FILTER (WHERE late) AS late_dropped
 FROM h GROUP BY hour
 HAVING count(*) FILTER (WHERE late OR usable) > 0

@@ -2,44 +2,29 @@
 
 Jobs that write (models, quarantine tables, prediction files, stream
 checkpoints) put their files under the shared folder the cluster names in
-``spark.checkpoint.dir``. The setting is read from the session; only a local
-session without it gets a fresh folder of its own.
+``spark.checkpoint.dir``. The setting is read from the session and never made
+here: Spark takes it only when a session starts.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
-
-    On a local master with no setting, a new temporary folder is created and
-    registered; on a cluster the setting is required, since a machine-local
-    folder would not be visible to executors.
-    """
-    sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if path:
-        return path.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    path = tempfile.mkdtemp(prefix="hitcast-")
-    sc.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    """The shared checkpoint folder that the session was started with."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path:
+        raise RuntimeError("start the session with spark.checkpoint.dir set to a folder that the whole cluster shares, "
+                           "or give the job an out_dir")
+    return path.rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A new folder, unique to this run of ``job``, under the shared folder."""
-    path = f"{shared_dir(spark)}/hitcast/{job}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder, unique to this run of ``job``, under the shared folder."""
+    return f"{shared_dir(spark)}/hitcast/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def table_path(tables_dir: str, name: str) -> str:

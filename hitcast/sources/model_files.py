@@ -48,19 +48,18 @@ def _fs_path(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _write_json(spark: SparkSession, obj: dict, path: str, mode: str) -> None:
+def _write_json(spark: SparkSession, obj: dict, path: str) -> None:
     """Write one JSON line as ``<path>/part-00000``, the layout Spark ML reads metadata from.
 
     A few hundred bytes written straight through the Hadoop file system API,
     instead of a Spark job per file.
     """
     fs, folder = _fs_path(spark, path)
-    replace = mode == "overwrite"
-    if fs.exists(folder) and not replace:
+    if fs.exists(folder):
         raise PathExistsError(f"{path} already exists")
     fs.mkdirs(folder)
     jvm = spark.sparkContext._jvm
-    out = fs.create(jvm.org.apache.hadoop.fs.Path(folder, "part-00000"), replace)
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(folder, "part-00000"), False)
     try:
         out.write(bytearray((json.dumps(obj) + "\n").encode("utf-8")))
     finally:
@@ -73,6 +72,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def check_free(spark: SparkSession, path: str) -> None:
+    """Raise :class:`PathExistsError` if there is anything at ``path``."""
+    if _exists(spark, path):
+        raise PathExistsError(f"{path} already exists")
+
+
 def export_model(store: ModelStore, model_id: int, path: str, overwrite: bool = False,
                  label: str = "y", features_col: str = "features") -> str:
     """Write catalog model ``model_id`` as a Spark ML PipelineModel at ``path``.
@@ -81,9 +86,12 @@ def export_model(store: ModelStore, model_id: int, path: str, overwrite: bool =
     and is left untouched.
     """
     spark = store.spark
-    if not overwrite and _exists(spark, path):
-        raise PathExistsError(f"{path} already exists")
-    mode = "overwrite" if overwrite else "errorifexists"
+    if _exists(spark, path):
+        if not overwrite:
+            raise PathExistsError(f"{path} already exists")
+        # written beside it, then saved over it by Spark ML, which leaves nothing of the old model
+        written = export_model(store, model_id, f"{path.rstrip('/')}-{uuid.uuid4().hex[:12]}", False, label, features_col)
+        return save_model(PipelineModel.load(written), path)
     cat = store.catalog.filter(F.col("model_id") == model_id).collect()
     if not cat:
         raise LookupError(f"model {model_id} is not in the catalog")
@@ -118,11 +126,11 @@ def export_model(store: ModelStore, model_id: int, path: str, overwrite: bool =
     cls = STAGE_CLASS[family]
     # The pipeline's own metadata goes first so an existing path fails before anything is written.
     _write_json(spark, _metadata(spark, PIPELINE_CLASS, f"PipelineModel_{uuid.uuid4().hex[:12]}",
-                                 {"stageUids": [asm_uid, uid]}), f"{path}/metadata", mode)
+                                 {"stageUids": [asm_uid, uid]}), f"{path}/metadata")
     _write_json(spark, _metadata(spark, ASSEMBLER_CLASS, asm_uid,
                                  {"inputCols": cols, "outputCol": features_col, "handleInvalid": "error"}),
-                f"{path}/stages/0_{asm_uid}/metadata", "overwrite")
-    _write_json(spark, _metadata(spark, cls, uid, params, extra), f"{stage}/metadata", "overwrite")
+                f"{path}/stages/0_{asm_uid}/metadata")
+    _write_json(spark, _metadata(spark, cls, uid, params, extra), f"{stage}/metadata")
     data.coalesce(1).write.mode("overwrite").parquet(f"{stage}/data")
     if family != "ridge":
         trees.coalesce(1).write.mode("overwrite").parquet(f"{stage}/treesMetadata")
@@ -143,7 +151,11 @@ def read_stage_class(spark: SparkSession, path: str) -> str:
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, str]:
     """Load the pipeline at ``path`` and name its family from its metadata."""
     cls = read_stage_class(spark, path)
-    return PipelineModel.load(path), FAMILY_OF_CLASS.get(cls, cls)
+    model = PipelineModel.load(path)
+    family = FAMILY_OF_CLASS.get(cls, cls)
+    if family == "forest" and model.stages[-1].getOrDefault("maxDepth") == PRESETS["deep_forest"]["maxDepth"]:
+        family = "deep_forest"
+    return model, family
 
 
 def save_model(model: PipelineModel, path: str, overwrite: bool = True) -> str:
@@ -164,31 +176,6 @@ def native_predictions(model: PipelineModel, df: DataFrame, out: str = "predicti
     return scored.select(*keep, F.col(pred_col).alias(out))
 
 
-def write_ridge_pipeline(spark: SparkSession, model, path: str, overwrite: bool = True,
-                         label: str = "y", features_col: str = "features") -> str:
-    """Write a fitted :class:`RidgeModel` as a Spark ML PipelineModel at ``path``."""
-    if not overwrite and _exists(spark, path):
-        raise PathExistsError(f"{path} already exists")
-    mode = "overwrite" if overwrite else "errorifexists"
-    uid = f"linReg_{uuid.uuid4().hex[:12]}"
-    asm_uid = f"VectorAssembler_{uuid.uuid4().hex[:12]}"
-    params = {"featuresCol": features_col, "labelCol": label, "predictionCol": "prediction"}
-    params.update({k: v for k, v in PRESETS["ridge"].items()})
-    _write_json(spark, _metadata(spark, PIPELINE_CLASS, f"PipelineModel_{uuid.uuid4().hex[:12]}",
-                                 {"stageUids": [asm_uid, uid]}), f"{path}/metadata", mode)
-    _write_json(spark, _metadata(spark, ASSEMBLER_CLASS, asm_uid,
-                                 {"inputCols": list(model.feature_cols), "outputCol": features_col,
-                                  "handleInvalid": "error"}),
-                f"{path}/stages/0_{asm_uid}/metadata", "overwrite")
-    _write_json(spark, _metadata(spark, STAGE_CLASS["ridge"], uid, params), f"{path}/stages/1_{uid}/metadata",
-                "overwrite")
-    data = spark.createDataFrame([(float(model.intercept), list(model.coefficients), 1.0)],
-                                 "intercept double, coefficients array<double>, scale double")
-    data.select("intercept", array_to_vector("coefficients").alias("coefficients"), "scale") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{path}/stages/1_{uid}/data")
-    return path
-
-
 def ensemble_tables(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The node and tree tables of a saved tree-ensemble pipeline, in the store's layout."""
     meta = json.loads(spark.read.text(f"{path}/metadata").first()[0])

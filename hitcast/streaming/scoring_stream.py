@@ -9,14 +9,17 @@ for the run.
   each micro-batch writes its predictions and its quarantined rows into
   folders named after the batch id, replacing them, so a batch replayed after
   a failure rewrites the same files instead of adding copies.
-* :func:`start_hourly_hits` groups usable, on-time rows by the UTC hour of
-  session start with a watermark, so each hour is appended once, when it can
-  no longer change; rows arriving more than two hours after their hour ended
-  are written to a separate late-row sink instead.
+* :func:`start_hourly_hits` adds up each micro-batch by the UTC hour of session
+  start and keeps these partial sums under the batch id. An hour is reported
+  once arrivals have passed its deadline, again if one of its rows is delivered
+  later still, and otherwise when the input is drained, so no row is lost
+  however the feed is ordered or cut into files.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,23 +30,25 @@ from hitcast.operators.quality import quarantine
 from hitcast.schema import KEY, OUT_KEY, OUT_VALUE, RECEIVED, START
 from hitcast.sources.model_store import RidgeModel
 
-# A row counts for its session-start hour if it arrives within one hour of data
-# plus two hours of allowed lateness after the hour starts.
-ALLOWED_LATENESS_SECONDS = 3 * 3600
-# How far arrival order may run backwards in the feed. The watermark trails the
-# newest hour seen by the lateness window plus this slack, so the engine never
-# drops a row the lateness rule would count; the rule itself decides lateness.
-ARRIVAL_DISORDER_SECONDS = 3600
-WATERMARK_DELAY = f"{ALLOWED_LATENESS_SECONDS + ARRIVAL_DISORDER_SECONDS} seconds"
+# A row counts for its session-start hour if it arrives by then: the hour itself
+# and two hours of allowed lateness.
+DEADLINE = timedelta(hours=3)
+
 
+def read_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """A Parquet table, one file or a folder of them, as a file stream.
 
-def read_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
-    """A Parquet table (a folder, or a single ``*.parquet`` file) as a file stream."""
+    ``max_files`` limits the files of one micro-batch; without it a batch takes
+    all that have come in.
+    """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet"):
-        folder, name = path.rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(place).isFile():
+        return reader.option("pathGlobFilter", place.getName()).parquet(place.getParent().toString())
     return reader.parquet(path)
 
 
@@ -77,46 +82,55 @@ def read_predictions_output(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/predictions").select(OUT_KEY, OUT_VALUE, RECEIVED)
 
 
-def _hourly_rows(stream: DataFrame, model: RidgeModel) -> DataFrame:
+def _partial_sums(rows: DataFrame, model: RidgeModel) -> DataFrame:
+    """Per hour of some rows: on-time usable rows and their hits, late rows, and the newest arrival."""
     hour = utc_hour_start(START)
-    late = F.unix_seconds(F.col(RECEIVED)) > F.unix_seconds(hour) + F.lit(ALLOWED_LATENESS_SECONDS)
-    return stream.select(hour.alias("hour"), late.alias("late"), scorable().alias("usable"),
-                         F.exp(ridge_prediction(model)).alias("hits"), KEY, RECEIVED)
-
-
-def start_hourly_hits(stream: DataFrame, model: RidgeModel, out_dir: str,
-                      available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the hourly totals query and the late-row query; returns both."""
-    rows = _hourly_rows(stream, model)
-    counted = (rows.filter(F.col("usable") & ~F.col("late")).select("hour", "hits")
-               .withWatermark("hour", WATERMARK_DELAY)
-               .groupBy("hour").agg(F.count(F.lit(1)).alias("sessions"), F.sum("hits").alias("total_hits")))
-    hourly = (counted.writeStream.outputMode("append").format("parquet")
-              .option("path", f"{out_dir}/hourly")
-              .option("checkpointLocation", f"{out_dir}/_checkpoints/hourly"))
-    late = (rows.filter(F.col("late")).select("hour", KEY, RECEIVED)
-            .writeStream.outputMode("append").format("parquet")
-            .option("path", f"{out_dir}/late")
-            .option("checkpointLocation", f"{out_dir}/_checkpoints/late"))
-    if available_now:
-        hourly, late = hourly.trigger(availableNow=True), late.trigger(availableNow=True)
-    return hourly.start(), late.start()
-
-
-def hourly_result(spark: SparkSession, out_dir: str, close_open_hours: bool = True) -> DataFrame:
-    """Hourly totals written so far, with late-row counts per hour.
-
-    With ``close_open_hours`` (for a bounded run that has drained its input),
-    hours still held in the aggregation state are read back from the query's
-    state store and reported as final.
+    late = F.col(RECEIVED) > hour + F.lit(DEADLINE)
+    counted = scorable() & ~late
+    return (rows.select(hour.alias("hour"), late.alias("late"), counted.alias("counted"), RECEIVED,
+                        F.when(counted, F.exp(ridge_prediction(model))).alias("hits"))
+            .groupBy("hour").agg(F.count_if("counted").alias("sessions"), F.sum("hits").alias("total_hits"),
+                                 F.count_if("late").alias("late_dropped"), F.max(RECEIVED).alias("newest")))
+
+
+def _report_hours(spark: SparkSession, out_dir: str, epoch: int | None) -> None:
+    """Write the totals of the hours that are due after batch ``epoch``, or with None of all that are still open.
+
+    Reports are numbered; the last one of an hour holds. Partial sums have a row
+    per hour and batch, so this reads little however large the feed is.
     """
-    emitted = spark.read.parquet(f"{out_dir}/hourly").select("hour", "sessions", "total_hits")
-    if close_open_hours:
-        state = spark.read.format("statestore").load(f"{out_dir}/_checkpoints/hourly")
-        still_open = state.select(F.col("key.hour").alias("hour"), F.col("value.count").alias("sessions"),
-                                  F.col("value.sum").alias("total_hits"))
-        emitted = emitted.unionByName(still_open)
-    late = spark.read.parquet(f"{out_dir}/late").groupBy("hour").agg(F.count(F.lit(1)).alias("late_dropped"))
-    return (emitted.join(late, "hour", "full")
-            .select("hour", F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"), "total_hits",
-                    F.coalesce("late_dropped", F.lit(0)).cast("long").alias("late_dropped")))
+    sums = spark.read.parquet(f"{out_dir}/partial")
+    if epoch is not None:
+        sums = sums.filter(F.col("batch") <= epoch)
+    last, newest, before = sums.agg(F.max("batch"), F.max("newest"),
+                                    F.max(F.when(F.col("batch") != F.lit(epoch), F.col("newest")))).first()
+    if last is None:
+        return
+    totals = sums.groupBy("hour").agg(
+        F.sum("sessions").alias("sessions"), F.coalesce(F.sum("total_hits"), F.lit(0.0)).alias("total_hits"),
+        F.sum("late_dropped").alias("late_dropped"), F.max("batch").alias("touched"))
+    closed = lambda arrival: F.coalesce(F.col("hour") + F.lit(DEADLINE) < F.lit(arrival), F.lit(False))
+    due = ~closed(newest) if epoch is None else closed(newest) & (~closed(before) | (F.col("touched") == epoch))
+    number = 2 * last + (epoch is None)
+    totals.filter(due & (F.col("sessions") + F.col("late_dropped") > 0)).drop("touched").write.mode("overwrite").parquet(f"{out_dir}/hourly/report={number}")
+
+
+def start_hourly_hits(stream: DataFrame, model: RidgeModel, out_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Start totalling predicted hits by hour. A replayed batch replaces its own sums and report."""
+
+    def write_batch(batch: DataFrame, epoch: int) -> None:
+        _partial_sums(batch, model).write.mode("overwrite").parquet(f"{out_dir}/partial/batch={epoch}")
+        _report_hours(batch.sparkSession, out_dir, epoch)
+
+    w = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out_dir}/_checkpoints/hourly")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.start()
+
+
+def hourly_result(spark: SparkSession, out_dir: str, drained: bool = True) -> DataFrame:
+    """The current total of every hour reported. ``drained`` first reports the hours still open, as no more will come."""
+    if drained:
+        _report_hours(spark, out_dir, None)
+    totals = F.struct("sessions", "total_hits", "late_dropped")
+    return (spark.read.parquet(f"{out_dir}/hourly").groupBy("hour").agg(F.max_by(totals, "report").alias("last"))
+            .select("hour", "last.*"))

@@ -45,8 +45,7 @@ def test_hourly_stream_over_many_batches_matches_pandas(spark, medium, out_dir):
     s = _split_feed(medium, feed, 8)
     model = ModelStore(spark, medium).load("models/ridge")
     sink = os.path.join(out_dir, "hourly")
-    for q in start_hourly_hits(read_stream(spark, feed, max_files=1), model, sink):
-        q.awaitTermination()
+    start_hourly_hits(read_stream(spark, feed, max_files=1), model, sink).awaitTermination()
     got = hourly_result(spark, sink).toPandas().set_index("hour").sort_index()
     hour = s["session_start"].dt.floor("h").dt.tz_localize(None)
     late = (s["received_at"].dt.tz_localize(None) > hour + pd.Timedelta(hours=3))
@@ -62,3 +61,36 @@ def test_hourly_stream_over_many_batches_matches_pandas(spark, medium, out_dir):
     assert (got["late_dropped"].to_numpy() == want["late_dropped"].to_numpy()).all()
     counted = want["sessions"] > 0
     assert np.allclose(got["total_hits"][counted].to_numpy(), want["total_hits"][counted].to_numpy(), rtol=1e-9)
+
+
+def test_hourly_stream_loses_no_row_of_a_feed_out_of_order(spark, small, out_dir):
+    """Rows delivered after their hour was reported correct it, and half a second too late is late."""
+    feed, sink = os.path.join(out_dir, "feed"), os.path.join(out_dir, "hourly")
+    s = pd.read_parquet(os.path.join(small, "sessions_score.parquet")).dropna(subset=list(FEATURES))
+    row = s[np.isfinite(s[list(FEATURES)].astype(float)).all(axis=1)].iloc[[0]]
+    hour = pd.Timestamp("2025-03-10 10:00", tz=s["session_start"].dt.tz)
+    arrivals = {"a": [10, 180], "b": [600], "c": [20, 180 + 0.5 / 60], "d": [30]}  # minutes after the hour
+    os.makedirs(feed)
+    model = ModelStore(spark, small).load("models/ridge")
+    for name, minutes in arrivals.items():
+        rows = pd.concat([row] * len(minutes))
+        rows["session_start"] = hour if name != "b" else hour + pd.Timedelta(hours=9)
+        rows["received_at"] = [hour + pd.Timedelta(minutes=m) for m in minutes]
+        rows.astype({"session_start": s["session_start"].dtype, "received_at": s["received_at"].dtype}).to_parquet(
+            os.path.join(feed, f"{name}.parquet"), index=False)
+        start_hourly_hits(read_stream(spark, feed), model, sink).awaitTermination()
+    got = hourly_result(spark, sink).orderBy("hour").collect()
+    assert [(r["sessions"], r["late_dropped"]) for r in got] == [(4, 1), (1, 0)]
+    assert len([d for d in os.listdir(os.path.join(sink, "hourly")) if d.startswith("report=")]) >= 3
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, small, out_dir):
+    from hitcast.plans import feeds
+    tables = os.path.join(out_dir, "tables")
+    for name in ("sessions_score", "model_catalog", "ridge_coefficients", "model_nodes", "model_trees"):
+        table = spark.read.parquet(os.path.join(small, f"{name}.parquet"))
+        table.repartition(3).write.parquet(os.path.join(tables, f"{name}.parquet"))
+    for query, key in ((feeds.streaming_predict, "row_num"), (feeds.streaming_hourly_hits, "hour")):
+        got, want = (query(spark, path).drop("total_hits") for path in (tables, small))
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).count() == 0
