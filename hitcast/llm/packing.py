@@ -13,6 +13,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hitcast.session import table_path
 
-#: Different words whose ids a task remembers, and documents waiting to be packed.
-MOST_WORDS, WINDOW = 400_000, 256
+#: Different words whose ids a worker remembers (some 300 MB), and documents waiting to be packed.
+MOST_WORDS, WINDOW = 1_500_000, 256
+#: Signs that end many words; a word is looked up without them.
+_ENDS = frozenset(",.;:!?")
 
 
 @dataclass(frozen=True)
@@ -37,8 +41,9 @@ class Limits:
 class WordEncoder:
     """Token ids of whole texts, encoding each different word once.
 
-    For tokenizers that drop white space and never join words across it; a text's
-    ids are then those of its words in a row. ``end`` closes every text.
+    For tokenizers that drop white space and join neither words across it nor
+    letters with the signs after them; a text's ids are then those of its words in
+    a row. ``end`` closes every text.
     """
 
     def __init__(self, definition: str, end: int | None = 1):
@@ -54,27 +59,40 @@ class WordEncoder:
         words = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > MOST_WORDS:
             self.known = {}
-        new = list({word for text in words for word in text if word not in self.known})
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            for word, coded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(coded.ids, "<u4").tobytes()
+        new = {word for text in words for word in text if word not in self.known}
+        ended = {word for word in new if word[-1:] in _ENDS and word[-2:-1].isalpha()}
+        self._learn((new - ended | {word[:-1] for word in ended} | _ENDS).difference(self.known))
+        for word in ended:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
         return [b"".join(map(self.known.__getitem__, text)) + self.end for text in words]
 
 
+    def _learn(self, words: set[str]) -> None:
+        for part in batched(words, 10_000):
+            for word, coded in zip(part, self.tokenizer.encode_batch_fast(list(part), add_special_tokens=False)):
+                self.known[word] = np.array(coded.ids, "<u4").tobytes()
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str, end: int | None) -> WordEncoder:
+    """One encoder for all tasks that a worker process runs, so that later ones find most words known."""
+    return WordEncoder(definition, end)
+
+
 @dataclass
 class Waiting:
     """Documents not yet packed whole: ids, next token, and how many leading tokens bear no loss."""
 
-    rows: list[tuple] = field(default_factory=list)  # (id, ids, prompt tokens)
+    rows: list[tuple] = field(default_factory=list)  # (id, ids)
     start: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     size: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     prompt: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
-    def add(self, row_id, ids: bytes, prompt: int) -> None:
-        self.rows.append((row_id, ids))
-        self.start, self.size = np.append(self.start, 0), np.append(self.size, len(ids) // 4)
-        self.prompt = np.append(self.prompt, prompt)
+    def add(self, rows: list[tuple], prompts: list[int]) -> None:
+        self.rows += rows
+        self.start = np.append(self.start, np.zeros(len(rows), np.int64))
+        self.size = np.append(self.size, [len(ids) // 4 for _, ids in rows]).astype(np.int64)
+        self.prompt = np.append(self.prompt, prompts).astype(np.int64)
 
     def drop(self, i: int) -> None:
         self.rows.pop(i)
@@ -87,8 +105,7 @@ def fill_sequence(waiting: Waiting, limits: Limits) -> list[tuple[object, int, b
     left, pieces = most.copy(), []
     while waiting.rows and left[0] > 0 and left[1] > 0:
         tokens = waiting.size - waiting.start
-        needs = np.stack([tokens, np.ones_like(tokens), waiting.size - np.maximum(waiting.start, waiting.prompt)], 1)
-        needs[:, 2] = np.maximum(needs[:, 2], 0)
+        needs = np.array([tokens, np.ones_like(tokens), np.minimum(tokens, np.maximum(waiting.size - waiting.prompt, 0))]).T
         fits = (needs <= left).all(1)
         if left[1] == 1:  # the last segment should use up what is left
             fits &= tokens == left[0]
@@ -136,7 +153,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, limits: Limits = Limits
     id_type = rows.schema["id"].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, waiting, done = WordEncoder(definition.value, end), Waiting(), []
+        encoder, waiting, done = shared_encoder(definition.value, end), Waiting(), []
         number = TaskContext.get().partitionId() << 33
 
         def close() -> None:
@@ -156,12 +173,11 @@ def pack_documents(documents: DataFrame, tokenizer: str, limits: Limits = Limits
             types = [batch.schema.field("id").type, pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
             for at in range(0, batch.num_rows, WINDOW):
                 part = batch.slice(at, WINDOW)
-                coded = encoder.encode(part["text"].to_pylist())
-                for row, ids, silent in zip(part["id"].to_pylist(), coded, part["prompt"].to_pylist()):
-                    if ids:
-                        waiting.add(row, ids, silent)
-                    while len(waiting.rows) > WINDOW:
-                        close()
+                coded = zip(part["id"].to_pylist(), encoder.encode(part["text"].to_pylist()), part["prompt"].to_pylist())
+                coded = [row for row in coded if row[1]]
+                waiting.add([row[:2] for row in coded], [row[2] for row in coded])
+                while len(waiting.rows) > WINDOW:
+                    close()
                 if done:
                     yield packed()
         while waiting.rows:

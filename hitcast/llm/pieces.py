@@ -30,11 +30,17 @@ class Pieces:
     unknown: float
 
 
-def load_pieces(path: str) -> Pieces:
-    """The pieces of a SentencePiece model file that can spell every byte."""
+def vocabulary_bytes(path: str) -> bytes:
+    """A SentencePiece model file, to be sent to every executor."""
+    with open(path, "rb") as file:
+        return file.read()
+
+
+def read_pieces(vocabulary: bytes) -> Pieces:
+    """The pieces of a SentencePiece model that can spell every byte."""
     from sentencepiece import SentencePieceProcessor
 
-    model = SentencePieceProcessor(model_file=path)
+    model = SentencePieceProcessor(model_proto=vocabulary)
     score, number, byte, spelled = {}, {}, [0] * 256, []
     for i in range(model.get_piece_size()):
         piece = model.id_to_piece(i).replace("▁", " ")
@@ -50,7 +56,7 @@ def load_pieces(path: str) -> Pieces:
             number[piece] = i
             score[piece] = -math.log(len(score) + 1)
     if not all(byte):
-        raise ValueError(f"{path} has no pieces for single bytes")
+        raise ValueError("the vocabulary has no pieces for single bytes")
     return Pieces(score, number, byte, spelled, max(map(len, score)), min(score.values()) + UNKNOWN_PENALTY)
 
 

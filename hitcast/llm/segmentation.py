@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
 
 import numpy as np
@@ -19,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from hitcast.llm.pieces import Pieces, load_pieces, parts
+from hitcast.llm.pieces import Pieces, parts, read_pieces, vocabulary_bytes
 from hitcast.session import table_path
 
 #: Segmentations returned of each text.
 BEST = 3
-#: Different words a task remembers, and documents looked at together.
-MOST_WORDS, TOGETHER = 300_000, 256
+#: Different words a worker remembers (some 250 MB), and documents looked at together.
+MOST_WORDS, TOGETHER = 800_000, 256
 
 
 class Lattice:
@@ -120,6 +121,7 @@ class Segmenter:
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
         self.known: dict[str, tuple[bytes, float, float]] = {}
+        self.search = lru_cache(maxsize=20_000)(lambda word, most: Lattice(word, pieces).search(most))
 
     def segment(self, texts: list[str], most: int) -> list[list[tuple[float, bytes]]]:
         """The ``most`` best segmentations of each whole text as ``(score, ids)``, best first; fewer if there are no more."""
@@ -137,13 +139,24 @@ class Segmenter:
         # an alternative in any other word would come after one in each of these
         for i in nsmallest(most - 1, range(len(words)), key=gaps.__getitem__) if most > 1 else ():
             if gaps[i] < float("inf"):
-                options = Lattice(words[i], self.pieces).search(most)
+                options = self.search(words[i], most)
                 combined = sorted(((loss + options[0][0] - score, changed if k == 0 else changed | {i: other})
                                    for loss, changed in combined for k, (score, other) in enumerate(options)),
                                   key=lambda x: x[0])[:most]
         best = sum(scores)
-        return [(best - loss, b"".join(changed.get(i, own) for i, own in enumerate(ids)) if changed else b"".join(ids))
-                for loss, changed in combined]
+        out = []
+        for loss, changed in combined:
+            own = list(ids)
+            for i, other in changed.items():
+                own[i] = other
+            out.append((best - loss, b"".join(own)))
+        return out
+
+
+@lru_cache(maxsize=1)
+def shared_segmenter(vocabulary: bytes) -> Segmenter:
+    """One segmenter for all tasks that a worker process runs, so that later ones find most words known."""
+    return Segmenter(read_pieces(vocabulary))
 
 
 def decode_ids(ids: bytes, pieces: Pieces) -> str:
@@ -158,11 +171,11 @@ def segment_texts(documents: DataFrame, vocabulary: str, text: str = "text", mos
     unsigned 32-bit numbers. An empty text has one empty segmentation, a null
     text null. A column ``segmentations`` of the input is replaced; others stay.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(load_pieces(vocabulary))
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary_bytes(vocabulary))
     kind = pa.list_(pa.struct([("score", pa.float64()), ("ids", pa.binary())]))
 
     def segment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        segmenter = Segmenter(shared.value)
+        segmenter = shared_segmenter(shared.value)
         for batch in batches:
             rows = []
             for start in range(0, len(batch), TOGETHER):
@@ -179,10 +192,11 @@ def segment_texts(documents: DataFrame, vocabulary: str, text: str = "text", mos
 
 def decode_texts(rows: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
     """``rows`` with a column ``decoded``: the text that the column ``ids`` was made from (null: null)."""
-    shared = rows.sparkSession.sparkContext.broadcast(load_pieces(vocabulary))
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary_bytes(vocabulary))
 
     def decode(batch: pa.Array) -> pa.Array:
-        return pa.array([x.as_py() if x.as_py() is None else decode_ids(x.as_py(), shared.value) for x in batch], pa.string())
+        pieces = shared_segmenter(shared.value).pieces
+        return pa.array([x if x is None else decode_ids(x, pieces) for x in batch.to_pylist()], pa.string())
 
     return rows.withColumn("decoded", arrow_udf(decode, "string")(F.col(ids)))
 

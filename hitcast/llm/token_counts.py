@@ -11,15 +11,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from hitcast.llm.pieces import Pieces, load_pieces, parts
+from hitcast.llm.pieces import Pieces, parts, read_pieces, vocabulary_bytes
 from hitcast.session import table_path
 
-#: Different words a task remembers, and documents looked at together.
+#: Different words a worker remembers (some 150 MB), and documents looked at together.
 MOST_WORDS, TOGETHER = 1_000_000, 512
 
 
@@ -42,23 +43,29 @@ def trie_counts(words: Iterable[str], pieces: Pieces) -> Iterator[tuple[str, int
         yield word, tokens[-1]
 
 
+@lru_cache(maxsize=1)
+def known_counts(vocabulary: bytes) -> tuple[Pieces, dict[str, int]]:
+    """Pieces and the counts worked out so far, kept for all tasks that a worker process runs."""
+    return read_pieces(vocabulary), {}
+
+
 def count_tokens(documents: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     """``documents`` with a column ``tokens``: a struct of ``n_words, n_tokens``.
 
     ``vocabulary`` is a SentencePiece model file. Null and empty texts have none
     of either. A column ``tokens`` of the input is replaced; all others stay.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(load_pieces(vocabulary))
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary_bytes(vocabulary))
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known: dict[str, int] = {}
+        pieces, known = known_counts(shared.value)
         for batch in batches:
             words, tokens = [], []
             for start in range(0, len(batch), TOGETHER):
                 split = [parts(text or "") for text in batch.slice(start, TOGETHER).to_pylist()]
                 if len(known) > MOST_WORDS:
-                    known = {}
-                known.update(trie_counts({word for text in split for word in text if word not in known}, shared.value))
+                    known.clear()
+                known.update(trie_counts({word for text in split for word in text if word not in known}, pieces))
                 words += map(len, split)
                 tokens += [sum(map(known.__getitem__, text)) for text in split]
             yield pa.StructArray.from_arrays([pa.array(words, pa.int64()), pa.array(tokens, pa.int64())],
