@@ -1,7 +1,6 @@
-"""Compile stored models into Spark column expressions.
+"""Compile linear models into Spark column expressions.
 
-A linear model becomes ``dot(coefficients, features) + intercept``; a tree
-becomes nested ``CASE WHEN feature <= threshold THEN left ELSE right END``.
+A model becomes ``dot(coefficients, features) + intercept``.
 Scoring is then an ordinary projection: it runs inside whole-stage codegen,
 needs no shuffle, no Python and no broadcast of row data, and the model's
 constants travel with the query plan.
@@ -14,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hitcast.sources.model_store import RidgeModel, Tree, TreeEnsemble
+from hitcast.sources.model_store import RidgeModel
 
 
 def _x(name: str) -> Column:
@@ -35,53 +34,3 @@ def ridge_terms(model: RidgeModel, cols: Sequence[str] | None = None) -> list[Co
     """Per-feature contributions coef_i * x_i, in feature order."""
     cols = tuple(cols or model.feature_cols)
     return [F.lit(float(c)) * _x(name) for c, name in zip(model.coefficients, cols)]
-
-
-def _walk(tree: Tree, cols: Sequence[str], leaf_value) -> Column:
-    def build(nid: int) -> Column:
-        n = tree.nodes[nid]
-        if n.is_leaf:
-            return leaf_value(n)
-        return (F.when(_x(cols[n.feature]) <= F.lit(n.threshold), build(n.left))
-                .otherwise(build(n.right)))
-    return build(0)
-
-
-def tree_value(tree: Tree, cols: Sequence[str]) -> Column:
-    """The prediction of the leaf a row reaches, walking from node 0."""
-    return _walk(tree, cols, lambda n: F.lit(float(n.prediction)))
-
-
-def tree_leaf(tree: Tree, cols: Sequence[str]) -> Column:
-    """The id of the leaf a row reaches, walking from node 0."""
-    return _walk(tree, cols, lambda n: F.lit(int(n.id)))
-
-
-def tree_values(model: TreeEnsemble, cols: Sequence[str] | None = None) -> list[Column]:
-    """One column per tree: its raw leaf value (weights not applied)."""
-    cols = tuple(cols or model.feature_cols)
-    return [tree_value(t, cols) for t in model.trees]
-
-
-def ensemble_prediction(model: TreeEnsemble, cols: Sequence[str] | None = None,
-                        first: int | None = None) -> Column:
-    """Log-scale prediction of a forest (mean) or boosted model (weighted sum).
-
-    ``first`` limits the ensemble to its first k trees.
-    """
-    trees = model.trees[: first or len(model.trees)]
-    cols = tuple(cols or model.feature_cols)
-    total = None
-    for t in trees:
-        v = tree_value(t, cols)
-        if not model.averaged:
-            v = F.lit(float(t.weight)) * v
-        total = v if total is None else total + v
-    return total / F.lit(float(len(trees))) if model.averaged else total
-
-
-def prediction(model: RidgeModel | TreeEnsemble, cols: Sequence[str] | None = None) -> Column:
-    """Log-scale prediction of any stored model."""
-    if isinstance(model, RidgeModel):
-        return ridge_prediction(model, cols)
-    return ensemble_prediction(model, cols)

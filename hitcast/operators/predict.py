@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 from hitcast.functions.models import ridge_prediction
 from hitcast.session import run_dir
 from hitcast.sources.model_files import export_model
-from hitcast.sources.model_store import ModelStore, RidgeModel, TreeEnsemble
+from hitcast.sources.model_store import ModelStore, RidgeModel, TreeModel
 
 _LOADED: dict[tuple, PipelineModel] = {}
 
 
 def pipeline_for(store: ModelStore, model_id: int) -> PipelineModel:
-    """The stored model as a loaded Spark ML pipeline, written out once per session."""
-    spark = store.spark
-    key = (spark.sparkContext.applicationId, store.tables_dir, int(model_id))
+    """The stored model as a loaded Spark ML pipeline, written out once per session and save."""
+    spark, saved = store.spark, store.entry(model_id)
+    key = (spark.sparkContext.applicationId, store.tables_dir, int(model_id), saved["uid"], saved["saved_at"])
     if key not in _LOADED:
         path = export_model(store, int(model_id), f"{run_dir(spark, 'models')}/{model_id}")
         _LOADED[key] = PipelineModel.load(path)
@@ -41,7 +41,7 @@ def pred_col(model_id: int) -> str:
 
 
 def with_predictions(df: DataFrame, store: ModelStore,
-                     models: Sequence[RidgeModel | TreeEnsemble]) -> DataFrame:
+                     models: Sequence[RidgeModel | TreeModel]) -> DataFrame:
     """Append one log-scale prediction column per model, named ``p_<model_id>``.
 
     ``df`` must hold each model's feature columns with finite values.
@@ -64,7 +64,7 @@ def with_predictions(df: DataFrame, store: ModelStore,
     return out.drop(*vectors.values())
 
 
-def long_predictions(df: DataFrame, models: Sequence[RidgeModel | TreeEnsemble],
+def long_predictions(df: DataFrame, models: Sequence[RidgeModel | TreeModel],
                      keep: Sequence[str], out: str = "prediction") -> DataFrame:
     """One row per (model, input row) from the wide prediction columns."""
     pairs = F.array(*[F.struct(F.lit(m.model_id).cast("long").alias("model_id"),

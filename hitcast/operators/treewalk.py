@@ -1,87 +1,58 @@
-"""Walk tree ensembles straight from their node table, as a Spark job.
+"""Walk tree ensembles straight from their stored nodes.
 
-Every input row is fanned out once per tree and starts at node 0. Each step
-joins the (row, tree, node) states with the model's node table and moves left
-when ``x[featureIndex] <= threshold``, else right; a leaf keeps its place. The
-node table of one model is small and bounded (at most numTrees *
-(2^(maxDepth+1) - 1) rows, checked by the model store), so every step is a
-broadcast hash join: the whole walk is one pipelined stage with no shuffle.
-
-This is the independent walk the native Spark ML scorer is checked against, and
-it gives each row's leaf in each tree.
+Each row starts at node 0 of every tree and moves left when
+``x[featureIndex] <= threshold``, else right, until it meets a leaf. The nodes are
+broadcast, as Spark ML broadcasts a model to score with it, and a batch of rows
+walks together, so rows are neither copied nor shuffled. This is the independent
+walk that Spark ML's own scores are checked against.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from hitcast.functions.columns import feature_array
-from hitcast.sources.model_store import ModelStore, TreeEnsemble
+from hitcast.sources.model_store import Tree, TreeEnsemble
 
 
-def node_table(store: ModelStore, models) -> DataFrame:
-    """Nodes of ``models`` as (model, tree, id, left, right, feature, threshold, value, weight, averaged).
+def tree_arrays(tree: Tree) -> np.ndarray:
+    """The nodes of a tree as records, each at the position of its id."""
+    out = np.zeros(max(tree.nodes) + 1, [("left", int), ("right", int), ("feature", int), ("threshold", float), ("value", float)])
+    for i, node in tree.nodes.items():
+        out[i] = (node.left, node.right, node.feature, np.nan if node.threshold is None else node.threshold, node.prediction)
+    return out
 
-    ``weight`` is the tree's weight and ``averaged`` tells whether the model
-    averages its trees (forests) or adds them up with weights (boosting).
-    """
-    spark = store.spark
-    trees = spark.createDataFrame(
-        [(m.model_id, t.tree_id, float(t.weight), m.averaged) for m in models for t in m.trees],
-        "_model long, _tree int, _weight double, _averaged boolean")
-    ids = [m.model_id for m in models]
-    nodes = (store.nodes.filter(F.col("model_id").isin(ids))
-             .select(F.col("model_id").alias("_model"), F.col("treeID").alias("_tree"),
-                     F.col("id").alias("_node"),
-                     F.col("leftChild").alias("_left"), F.col("rightChild").alias("_right"),
-                     F.col("split.featureIndex").alias("_feature"),
-                     F.get("split.leftCategoriesOrThreshold", 0).alias("_threshold"),
-                     F.col("prediction").alias("_value")))
-    return nodes.join(F.broadcast(trees), ["_model", "_tree"])
 
+def leaf_values(nodes: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The value of the leaf that each row of ``x`` reaches."""
+    at, rows = np.zeros(len(x), int), np.arange(len(x))
+    while len(rows):
+        node = nodes[at[rows]]
+        rows, node = rows[node["left"] >= 0], node[node["left"] >= 0]
+        at[rows] = np.where(x[rows, node["feature"]] <= node["threshold"], node["left"], node["right"])
+    return nodes["value"][at]
 
-def walk(df: DataFrame, store: ModelStore, models: TreeEnsemble | list[TreeEnsemble]) -> DataFrame:
-    """One row per (input row, model, tree): input columns plus model_id, treeID, leaf_id, leaf_value.
 
-    All models are walked together over one scan of ``df``, which must hold
-    their feature columns (the same list for every model) with finite values.
+def with_walked_predictions(rows: DataFrame, models: Sequence[TreeEnsemble], out: str = "walked") -> DataFrame:
+    """``rows`` with an array column ``out``: each model's log-scale prediction, in the order of ``models``.
+
+    Forests average their trees, boosted models add them up by weight. The rows
+    must hold the feature columns, the same for every model, with finite values.
     """
-    models = [models] if isinstance(models, TreeEnsemble) else list(models)
     cols = models[0].feature_cols
     if any(m.feature_cols != cols for m in models):
         raise ValueError("models walked together must share their feature columns")
-    nodes = F.broadcast(node_table(store, models))
-    depth = max(t.depth() for m in models for t in m.trees)
-    roots = F.array(*[F.struct(F.lit(m.model_id).cast("long").alias("m"), F.lit(t.tree_id).alias("t"))
-                      for m in models for t in m.trees])
-    state = (df.withColumn("_x", feature_array(cols))
-             .withColumn("_root", F.explode(roots))
-             .withColumn("_model", F.col("_root.m")).withColumn("_tree", F.col("_root.t"))
-             .withColumn("_node", F.lit(0)).drop("_root"))
-    key = ["_model", "_tree", "_node"]
-    for _ in range(depth):
-        step = state.join(nodes, key)
-        go_left = F.element_at("_x", F.col("_feature") + 1) <= F.col("_threshold")
-        nxt = (F.when(F.col("_left") < 0, F.col("_node"))
-               .when(go_left, F.col("_left")).otherwise(F.col("_right")))
-        state = step.withColumn("_node", nxt).drop("_left", "_right", "_feature", "_threshold", "_value",
-                                                   "_weight", "_averaged")
-    done = state.join(nodes, key)
-    return (done.drop("_x", "_left", "_right", "_feature", "_threshold")
-            .withColumnRenamed("_model", "model_id").withColumnRenamed("_tree", "treeID")
-            .withColumnRenamed("_node", "leaf_id").withColumnRenamed("_value", "leaf_value")
-            .withColumnRenamed("_weight", "tree_weight").withColumnRenamed("_averaged", "averaged"))
-
+    shared = rows.sparkSession.sparkContext.broadcast(
+        [[(1 / len(m.trees) if m.averaged else t.weight, tree_arrays(t)) for t in m.trees] for m in models])
 
-def walked_prediction(walked: DataFrame, keys: list[str]) -> DataFrame:
-    """Combine per-tree leaf values into each model's log-scale prediction per row.
+    def walk(features: pa.Array) -> pa.Array:
+        x = np.asarray(features.flatten(), float).reshape(len(features), -1)
+        found = np.array([sum(weight * leaf_values(nodes, x) for weight, nodes in trees) for trees in shared.value])
+        return pa.array(list(found.T), pa.list_(pa.float64()))
 
-    Forests average their trees, boosted models sum ``weight * value``;
-    ``keys`` identify an input row.
-    """
-    out = walked.groupBy("model_id", *keys).agg(
-        F.avg("leaf_value").alias("_mean"), F.sum(F.col("tree_weight") * F.col("leaf_value")).alias("_sum"),
-        F.first("averaged").alias("_averaged"))
-    pred = F.when(F.col("_averaged"), F.col("_mean")).otherwise(F.col("_sum"))
-    return out.select("model_id", *keys, pred.alias("walk_prediction"))
+    return rows.withColumn(out, arrow_udf(walk, "array<double>")(feature_array(cols)))

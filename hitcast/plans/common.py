@@ -13,10 +13,10 @@ SPLITS = ("train", "validate", "score")
 RIDGE_PATH = "models/ridge"
 
 
-def session_table(spark: SparkSession, tables_dir: str, split: str, extra=()) -> DataFrame:
-    """``sessions_<split>`` with key, the 19 features, the label if any, and ``extra``."""
+def session_table(spark: SparkSession, tables_dir: str, split: str, extra=(), path: str | None = None) -> DataFrame:
+    """``sessions_<split>``, or the table at ``path``, with key, the 19 features, the label if any, and ``extra``."""
     label = LABEL if split != "score" else None
-    return read_features(spark, table_path(tables_dir, f"sessions_{split}"),
+    return read_features(spark, path or table_path(tables_dir, f"sessions_{split}"),
                          FEATURES, KEY, label, extra)
 
 

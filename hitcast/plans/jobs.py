@@ -23,12 +23,12 @@ from hitcast.operators.scoring import to_hits
 from hitcast.operators.training import fit_trees, tree_shapes
 from hitcast.schema import DEFAULT_SEED, FEATURES, KEY, LABEL
 from hitcast.session import run_dir, shared_dir
-from hitcast.sources.model_files import (check_free, ensemble_tables, export_model, load_model, native_predictions,
-                                         save_model)
-from hitcast.sources.model_store import RidgeModel
+from hitcast.sources.model_files import (SavedTrees, check_free, ensemble_tables, export_model, holds_model, load_model,
+                                         native_predictions, save_model)
+from hitcast.sources.model_store import ModelStore, RidgeModel
 from hitcast.sources.prediction_files import read_predictions, write_predictions
 from hitcast.plans.common import session_table, store
-from hitcast.plans.inspection import tree_nodes
+from hitcast.plans.inspection import described_nodes
 
 
 def _validation_rmse(model: PipelineModel, validate: DataFrame) -> float:
@@ -36,8 +36,8 @@ def _validation_rmse(model: PipelineModel, validate: DataFrame) -> float:
     return scored.agg(F.sqrt(F.avg(squared_error("p")))).first()[0]
 
 
-def _usable(spark, tables_dir, split, quarantine_path=None) -> DataFrame:
-    rows = session_table(spark, tables_dir, split)
+def _usable(spark, tables_dir, split, quarantine_path=None, input_path=None) -> DataFrame:
+    rows = session_table(spark, tables_dir, split, path=input_path)
     label = LABEL if split != "score" else None
     if quarantine_path is None:
         return usable_rows(rows, label=label)
@@ -96,81 +96,91 @@ def train_deep_forest_job(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 # -------------------------------------------------------------- validation
 
-def _validate(spark, tables_dir, path, out_dir, job):
-    out = out_dir or run_dir(spark, job)
+def _scorer(spark, tables_dir, path):
+    """The id of the model at ``path``, its tree tables, and a function that adds its predictions as column ``p``."""
+    if holds_model(spark, path):
+        pipeline, family = load_model(spark, path)
+        tables = None if family == "ridge" else SavedTrees(spark, path, pipeline)
+        return 0, tables, lambda rows: native_predictions(pipeline, rows, "p")
     st = store(spark, tables_dir)
-    current = st.current(path)
-    later = (st.catalog_with_data().filter((F.col("path") == path) & ~F.col("has_data")
-                                           & (F.col("saved_at") > F.lit(current["saved_at"]))))
-    later.select("model_id", "path", "saved_at").write.mode("overwrite").parquet(f"{out}/interrupted_saves")
-    model = st.model(current["model_id"], current["family"])
-    raw = session_table(spark, tables_dir, "validate")
-    quarantine(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
-    quarantined = spark.read.parquet(f"{out}/quarantine").count()
-    scored = with_predictions(usable_rows(raw), st, [model])
-    mse = F.avg(squared_error(pred_col(model.model_id)))
-    result = scored.agg(F.lit(model.model_id).cast("long").alias("model_id"), F.count(F.lit(1)).alias("rows"),
-                        F.lit(quarantined).cast("long").alias("quarantined"), mse.alias("mse"),
-                        F.sqrt(mse).alias("rmse"))
-    return st, model, result, out
+    model = st.load(path)
+    return model.model_id, st, lambda rows: with_predictions(rows, st, [model]).withColumnRenamed(pred_col(model.model_id), "p")
 
 
-def _write_trees(spark, tables_dir, st, model, out, with_importances):
-    nodes = tree_nodes(spark, tables_dir).filter(F.col("model_id") == model.model_id)
-    nodes.write.mode("overwrite").parquet(f"{out}/tree_nodes")
-    if with_importances is not None:
-        mine = st.nodes.filter(F.col("model_id") == model.model_id)
-        importances(mine, st.catalog, per_tree=with_importances).write.mode("overwrite").parquet(
-            f"{out}/importances")
+def _validate(spark, tables_dir, path, out_dir, job, input_path):
+    out = out_dir or run_dir(spark, job)
+    model_id, tables, with_p = _scorer(spark, tables_dir, path)
+    if isinstance(tables, ModelStore):
+        saved = tables.entry(model_id)["saved_at"]
+        later = tables.catalog_with_data().filter((F.col("path") == path) & ~F.col("has_data") & (F.col("saved_at") > F.lit(saved)))
+        later.select("model_id", "path", "saved_at").write.mode("overwrite").parquet(f"{out}/interrupted_saves")
+    raw = session_table(spark, tables_dir, "validate", path=input_path)
+    quarantine(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
+    quarantined = spark.read.parquet(f"{out}/quarantine").count()
+    mse = F.avg(squared_error("p"))
+    result = with_p(usable_rows(raw)).agg(
+        F.lit(model_id).cast("long").alias("model_id"), F.count(F.lit(1)).alias("rows"),
+        F.lit(quarantined).cast("long").alias("quarantined"), mse.alias("mse"), F.sqrt(mse).alias("rmse"))
+    return model_id, tables, result, out
+
+
+def _validate_trees(spark, tables_dir, path, out_dir, job, input_path, per_tree=None):
+    """Validate, then write the model's nodes and, if ``per_tree`` says how, its importances."""
+    model_id, tables, result, out = _validate(spark, tables_dir, path, out_dir, job, input_path)
+    mine = F.col("model_id") == model_id
+    described_nodes(tables).filter(mine).write.mode("overwrite").parquet(f"{out}/tree_nodes")
+    if isinstance(tables, ModelStore):
+        tables.other_node_versions().filter(mine).write.mode("overwrite").parquet(f"{out}/other_node_versions")
+    if per_tree is not None:
+        importances(tables.nodes.filter(mine), tables.catalog, per_tree).write.mode("overwrite").parquet(f"{out}/importances")
+    return result
 
 
 def validate_ridge_job(spark: SparkSession, tables_dir: str, path: str = "models/ridge",
-                       out_dir: str | None = None) -> DataFrame:
-    """Score the validation table with the linear model at ``path``; count-scale error."""
-    _, _, result, _ = _validate(spark, tables_dir, path, out_dir, "validate_ridge")
-    return result
+                       out_dir: str | None = None, input_path: str | None = None) -> DataFrame:
+    """Score the validation table with the linear model at ``path``; count-scale error.
+
+    In this and the other validation jobs ``path`` is a folder that a training
+    job saved a model to (reported as model 0) or else a path of the model
+    catalog, and ``input_path`` may name another table of labelled sessions.
+    """
+    return _validate(spark, tables_dir, path, out_dir, "validate_ridge", input_path)[2]
 
 
 def validate_forest_job(spark: SparkSession, tables_dir: str, path: str = "models/forest",
-                        out_dir: str | None = None) -> DataFrame:
+                        out_dir: str | None = None, input_path: str | None = None) -> DataFrame:
     """Validate the forest at ``path``; also write its node table and feature importances."""
-    st, model, result, out = _validate(spark, tables_dir, path, out_dir, "validate_forest")
-    _write_trees(spark, tables_dir, st, model, out, with_importances=True)
-    return result
+    return _validate_trees(spark, tables_dir, path, out_dir, "validate_forest", input_path, per_tree=True)
 
 
 def validate_boosted_job(spark: SparkSession, tables_dir: str, path: str = "models/boosted",
-                         out_dir: str | None = None) -> DataFrame:
+                         out_dir: str | None = None, input_path: str | None = None) -> DataFrame:
     """Validate the boosted model at ``path``, skipping (and recording) interrupted saves."""
-    st, model, result, out = _validate(spark, tables_dir, path, out_dir, "validate_boosted")
-    _write_trees(spark, tables_dir, st, model, out, with_importances=False)
-    return result
+    return _validate_trees(spark, tables_dir, path, out_dir, "validate_boosted", input_path, per_tree=False)
 
 
 def validate_deep_forest_job(spark: SparkSession, tables_dir: str, path: str = "models/deep_forest",
-                             out_dir: str | None = None) -> DataFrame:
+                             out_dir: str | None = None, input_path: str | None = None) -> DataFrame:
     """Validate the deep forest at ``path``; also write its node table."""
-    st, model, result, out = _validate(spark, tables_dir, path, out_dir, "validate_deep_forest")
-    _write_trees(spark, tables_dir, st, model, out, with_importances=None)
-    return result
+    return _validate_trees(spark, tables_dir, path, out_dir, "validate_deep_forest", input_path)
 
 
 # -------------------------------------------------------------- prediction
 
 def predict_job(spark: SparkSession, tables_dir: str, model_path: str = "models/ridge",
-                out_dir: str | None = None) -> DataFrame:
+                out_dir: str | None = None, input_path: str | None = None) -> DataFrame:
     """Predict hits for every usable scoring session with the model at ``model_path``.
 
-    The family is read from the store; unusable rows go to a quarantine
-    folder; predictions are written as ``row_num;hits`` text (replacing
-    earlier output) and the written rows are returned as read back.
+    ``model_path`` is a folder that a model was saved to, or else a path of the
+    model catalog; its family is read from there. ``input_path`` may name another
+    table of sessions. Unusable rows go to a quarantine folder; predictions are
+    written as ``row_num;hits`` text (replacing earlier output) and the written
+    rows are returned as read back.
     """
     out = out_dir or run_dir(spark, "predict")
-    st = store(spark, tables_dir)
-    model = st.load(model_path)
-    rows = _usable(spark, tables_dir, "score", f"{out}/quarantine")
-    scored = with_predictions(rows, st, [model])
-    write_predictions(to_hits(scored, KEY, pred_col(model.model_id)), f"{out}/predictions")
+    _, _, with_p = _scorer(spark, tables_dir, model_path)
+    rows = _usable(spark, tables_dir, "score", f"{out}/quarantine", input_path)
+    write_predictions(to_hits(with_p(rows), KEY, "p"), f"{out}/predictions")
     return read_predictions(spark, f"{out}/predictions")
 
 

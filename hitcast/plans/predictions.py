@@ -9,13 +9,13 @@ shuffle, after map-side partial aggregation.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitcast.functions.columns import scorable, usable, utc_date
 from hitcast.functions.models import ridge_prediction, ridge_terms
-from hitcast.operators.predict import long_predictions, with_predictions
-from hitcast.operators.treewalk import walk
+from hitcast.operators.predict import long_predictions, pipeline_for, with_predictions
 from hitcast.operators.quality import usable_rows, write_quarantine
 from hitcast.operators.ridge import fit_ridge
 from hitcast.operators.scoring import score, score_many, to_hits
@@ -87,7 +87,7 @@ def score_ridge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _score_family(spark, tables_dir, families) -> DataFrame:
     st = store(spark, tables_dir)
-    models = [st.ensemble(r["model_id"]) for r in st.with_data(families)]
+    models = [st.model(r["model_id"], r["family"]) for r in st.with_data(families)]
     wide = with_predictions(_scorable_validation(spark, tables_dir), st, models)
     return long_predictions(wide, models, [KEY, LABEL]).select("model_id", KEY, LABEL, "prediction")
 
@@ -120,12 +120,24 @@ def ridge_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def leaf_assignment(spark: SparkSession, tables_dir: str, path: str = "models/forest") -> DataFrame:
-    """For each scorable validation row and each tree of a stored forest, its leaf."""
+    """For each scorable validation row and each tree of a stored forest, its leaf.
+
+    Spark ML reports leaves by their position among the leaves of a tree, in the
+    order of node ids; a small table turns positions into nodes.
+    """
     st = store(spark, tables_dir)
     model = st.load(path)
     raw = raw_session_table(spark, tables_dir, "validate")
     rows = with_file_position(raw).filter(scorable()).select("row_id", KEY, *model.feature_cols)
-    return walk(rows, st, [model]).select("row_id", KEY, "treeID", "leaf_id", "leaf_value")
+    forest = pipeline_for(st, model.model_id).copy()
+    forest.stages[-1].setLeafCol("_leaves")
+    reached = forest.transform(rows).select("row_id", KEY, F.posexplode(vector_to_array("_leaves")).alias("treeID", "_place"))
+    place = F.row_number().over(Window.partitionBy("treeID").orderBy("id")) - 1
+    leaves = (st.nodes.filter((F.col("model_id") == model.model_id) & (F.col("leftChild") < 0))
+              .select("treeID", place.cast("double").alias("_place"), F.col("id").alias("leaf_id"),
+                      F.col("prediction").alias("leaf_value")))
+    # no more leaves than the model holds that every executor has just scored with
+    return reached.join(F.broadcast(leaves), ["treeID", "_place"]).select("row_id", KEY, "treeID", "leaf_id", "leaf_value")
 
 
 def top_predicted_sessions(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:

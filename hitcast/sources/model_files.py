@@ -185,3 +185,20 @@ def ensemble_tables(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     trees = spark.read.parquet(f"{stage}/treesMetadata")
     trees = trees.select(trees.columns[0], trees.columns[1], trees.columns[2]).toDF("treeID", "metadata", "weight")
     return nodes, trees
+
+
+def holds_model(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder that a pipeline was saved to."""
+    return _exists(spark, f"{path}/metadata") and _exists(spark, f"{path}/stages")
+
+
+class SavedTrees:
+    """The trees of a saved pipeline as the tables ``catalog``, ``nodes`` and ``trees``, its model_id being 0."""
+
+    def __init__(self, spark: SparkSession, path: str, pipeline: PipelineModel):
+        model_id = F.lit(0).cast("long").alias("model_id")
+        nodes, trees = ensemble_tables(spark, path)
+        self.nodes = nodes.select(model_id, "treeID", "nodeData.*")
+        self.trees = trees.select(model_id, "treeID", "metadata", "weight")
+        self.catalog = spark.range(1).select(
+            model_id, F.array(*map(F.lit, pipeline.stages[0].getInputCols())).alias("feature_cols"))

@@ -12,10 +12,9 @@ A path can be saved more than once. The model a load of a path returns is the
 path's catalog row with the latest ``saved_at`` among rows that have data; a
 later row without data is a save that stopped before its data was written.
 
-Model parameters are small and bounded (at most numTrees * (2^(maxDepth+1)-1)
-nodes), so :meth:`ModelStore.ridge` and :meth:`ModelStore.ensemble` bring one
-model to the driver after checking its size, to compile it into column
-expressions.
+Scoring needs only a model's catalog row. :meth:`ModelStore.ensemble` brings the
+nodes of one model to the driver, as Spark ML does whenever it loads a tree
+model; only jobs that look inside the trees call it.
 """
 
 from __future__ import annotations
@@ -28,9 +27,6 @@ from pyspark.sql import functions as F
 
 from hitcast.sources.tables import read_table
 
-# Largest model (in tree nodes) that is compiled into a scoring expression.
-MAX_MODEL_NODES = 500_000
-
 
 @dataclass(frozen=True)
 class RidgeModel:
@@ -80,6 +76,15 @@ class Tree:
         return best
 
 
+@dataclass(frozen=True)
+class TreeModel:
+    """What scoring has to know of a stored tree ensemble; its nodes stay in their table."""
+    model_id: int
+    family: str
+    feature_cols: tuple[str, ...]
+    path: str | None = None
+
+
 @dataclass(frozen=True)
 class TreeEnsemble:
     """A forest (mean of trees) or boosted model (weighted sum of trees)."""
@@ -96,10 +101,6 @@ class TreeEnsemble:
     def averaged(self) -> bool:
         return self.family != "boosted"
 
-    @property
-    def num_nodes(self) -> int:
-        return sum(len(t.nodes) for t in self.trees)
-
 
 def resolve_nodes(nodes: DataFrame) -> DataFrame:
     """One row per (model_id, treeID, id).
@@ -153,6 +154,11 @@ class ModelStore:
             self._nodes = resolve_nodes(self._raw_nodes.select("model_id", "treeID", "nodeData.*")).cache()
         return self._nodes
 
+    def other_node_versions(self) -> DataFrame:
+        """Stored node rows that :attr:`nodes` leaves out, because another version of the node was chosen."""
+        raw = self._raw_nodes.select("model_id", "treeID", "nodeData.*")
+        return raw.subtract(self.nodes.select(*raw.columns))
+
     def data_sizes(self) -> DataFrame:
         """Per model_id with data: trees and nodes (0, 0 for linear models)."""
         ids = self._raw_nodes.select("model_id", "treeID", F.col("nodeData.id").alias("id")).distinct()
@@ -207,19 +213,11 @@ class ModelStore:
                           path=cat[0]["path"] if cat else None)
 
     def ensemble(self, model_id: int) -> TreeEnsemble:
-        """The tree ensemble saved under ``model_id``, after a size check."""
-        cat = self.catalog.filter(F.col("model_id") == model_id).collect()
-        if not cat:
-            raise LookupError(f"model {model_id} is not in the catalog")
-        c = cat[0]
-        mine = self.nodes.filter(F.col("model_id") == model_id)
-        # At most one row past the bound is fetched, so an oversized model never
-        # reaches the driver whole.
-        node_rows = mine.limit(MAX_MODEL_NODES + 1).collect()
+        """The tree ensemble saved under ``model_id``, with all its nodes."""
+        c = self.entry(model_id)
+        node_rows = self.nodes.filter(F.col("model_id") == model_id).collect()
         if not node_rows:
             raise LookupError(f"model {model_id} has no node rows")
-        if len(node_rows) > MAX_MODEL_NODES:
-            raise ValueError(f"model {model_id} has more than {MAX_MODEL_NODES} nodes")
         weights = {r["treeID"]: (float(r["weight"]), r["metadata"]) for r in
                    self.trees.filter(F.col("model_id") == model_id).collect()}
         by_tree: dict[int, dict[int, Node]] = {}
@@ -243,10 +241,21 @@ class ModelStore:
         return TreeEnsemble(int(model_id), c["family"], tuple(c["feature_cols"]), tuple(trees),
                             params, c["uid"], c["stage_class"], c["path"])
 
-    def model(self, model_id: int, family: str) -> RidgeModel | TreeEnsemble:
-        return self.ridge(model_id) if family == "ridge" else self.ensemble(model_id)
+    def entry(self, model_id: int):
+        """The catalog row of ``model_id``."""
+        rows = self.catalog.filter(F.col("model_id") == model_id).collect()
+        if not rows:
+            raise LookupError(f"model {model_id} is not in the catalog")
+        return rows[0]
+
+    def model(self, model_id: int, family: str) -> RidgeModel | TreeModel:
+        """The model saved under ``model_id``, as far as scoring needs it."""
+        if family == "ridge":
+            return self.ridge(model_id)
+        row = self.entry(model_id)
+        return TreeModel(int(model_id), row["family"], tuple(row["feature_cols"]), row["path"])
 
-    def load(self, path: str) -> RidgeModel | TreeEnsemble:
+    def load(self, path: str) -> RidgeModel | TreeModel:
         """The model a load of ``path`` returns, its family read from the catalog.
 
         One small query finds the path's saves, whether each has data, and the

@@ -49,7 +49,7 @@ def test_walk_matches_native_scoring(spark, small):
 
 def test_leaf_assignment_matches_python_walk(spark, small):
     st = ModelStore(spark, small)
-    model = st.load("models/forest")
+    model = st.ensemble(st.load("models/forest").model_id)
     raw = _pandas(small, "sessions_validate")
     raw["row_id"] = range(len(raw))
     rows = _usable(raw, label=False)
@@ -194,7 +194,7 @@ def _python_prediction(model, row):
 
 def test_model_agreement_matches_python(spark, small):
     st = ModelStore(spark, small)
-    models = {r["model_id"]: st.model(r["model_id"], r["family"]) for r in st.with_data()}
+    models = {r["model_id"]: st.ridge(r["model_id"]) if r["family"] == "ridge" else st.ensemble(r["model_id"]) for r in st.with_data()}
     v = _usable(_pandas(small, "sessions_validate"))
     preds = {mid: np.array([_python_prediction(m, row) for _, row in v.iterrows()]) for mid, m in models.items()}
     got = evaluation.model_agreement(spark, small).collect()

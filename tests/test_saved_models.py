@@ -10,7 +10,9 @@ from hitcast import session
 from hitcast.operators.layout import repeatable
 from hitcast.operators.ridge import fit_ridge_pipeline, moments, solve
 from hitcast.operators.training import fit_trees
-from hitcast.plans import jobs
+from hitcast.operators.inspection import node_paths, plain_decimal
+from hitcast.operators.predict import pipeline_for
+from hitcast.plans import evaluation, inspection, jobs
 from hitcast.schema import FEATURES
 from hitcast.sources.model_files import PathExistsError, export_model, load_model, save_model
 from hitcast.sources.model_store import ModelStore
@@ -78,3 +80,52 @@ def test_saving_without_overwrite_keeps_the_old_model(spark, small, out_dir):
     path = save_model(fit_ridge_pipeline(jobs._usable(spark, small, "train")), os.path.join(out_dir, "m"))
     with pytest.raises(Exception, match="already exists"):
         save_model(PipelineModel.load(path), path, overwrite=False)
+
+
+@pytest.mark.parametrize("family", ["ridge", "forest", "boosted", "deep_forest"])
+def test_a_trained_model_can_be_validated_and_used(spark, small, out_dir, family):
+    report = getattr(jobs, f"train_{family}_job")(spark, small, f"{out_dir}/train").collect()
+    path, other = f"{out_dir}/train/model", session.table_path(small, "sessions_train")
+    got = getattr(jobs, f"validate_{family}_job")(spark, small, path, f"{out_dir}/validate").first()
+    catalog = getattr(jobs, f"validate_{family}_job")(spark, small).first()
+    assert (got["rows"], got["quarantined"]) == (catalog["rows"], catalog["quarantined"])
+    on_train = getattr(jobs, f"validate_{family}_job")(spark, small, path, f"{out_dir}/other", other).first()
+    assert on_train["rows"] == jobs._usable(spark, small, "train").count()
+    hits = jobs.predict_job(spark, small, path, f"{out_dir}/predict")
+    assert hits.count() == jobs._usable(spark, small, "score").count()
+    if family == "ridge":
+        return
+    trees, depth = {"forest": (20, 5), "boosted": (10, 5), "deep_forest": (50, 10)}[family]
+    assert len(report) == trees and max(r["depth"] for r in report) <= depth
+    assert all(r["num_nodes"] % 2 == 1 for r in report)
+    if family == "boosted":
+        assert [r["weight"] for r in sorted(report)] == [1.0] + [0.1] * 9
+    assert got["rmse"] == pytest.approx(report[0]["validation_rmse"])
+    assert got["rmse"] < evaluation.constant_baseline(spark, small).first()["rmse"]
+    nodes = spark.read.parquet(f"{out_dir}/validate/tree_nodes")
+    assert nodes.count() == sum(r["num_nodes"] for r in report)
+    assert nodes.where("depth is null or (not is_leaf and feature is null)").isEmpty()
+    if family != "deep_forest":
+        shares = [r["importance"] for r in spark.read.parquet(f"{out_dir}/validate/importances").collect()]
+        assert len(shares) == len(FEATURES) and sum(shares) == pytest.approx(1)
+
+
+def test_tree_text_equals_the_dump_of_spark_ml(spark, small):
+    store = ModelStore(spark, small)
+    lines = inspection.tree_debug_text(spark, small).orderBy("model_id", "line_no").collect()
+    for model_id in {r["model_id"] for r in lines}:
+        mine = [r for r in lines if r["model_id"] == model_id]
+        assert [r["line_no"] for r in mine] == list(range(len(mine)))
+        assert [r["line"] for r in mine] == pipeline_for(store, model_id).stages[-1].toDebugString.splitlines()
+
+
+def test_rules_keep_every_digit(spark):
+    assert [plain_decimal(x) for x in (1.2345678901234567e-4, 1e-19, 12000000.0, 1e22, -0.5)] == [
+        "0.00012345678901234567", "0.0000000000000000001", "12000000.0", "10000000000000000000000.0", "-0.5"]
+    split = "struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>"
+    nodes = spark.createDataFrame(
+        [(1, 0, 0, 1, 2, (0, [1e-19])), (1, 0, 1, -1, -1, (-1, [])), (1, 0, 2, -1, -1, (-1, [])), (1, 1, 0, -1, -1, (-1, []))],
+        f"model_id long, treeID int, id int, leftChild int, rightChild int, split {split}")
+    assert {(r["treeID"], r["node_id"], r["depth"], r["rule"]) for r in node_paths(nodes).collect()} == {
+        (0, 0, 0, "TRUE"), (0, 1, 1, f"{FEATURES[0]} <= 0.0000000000000000001"),
+        (0, 2, 1, f"{FEATURES[0]} > 0.0000000000000000001"), (1, 0, 0, "TRUE")}
