@@ -12,6 +12,8 @@ full shingle sets, so a star never costs a link.
 
 from __future__ import annotations
 
+import math
+from functools import lru_cache
 from itertools import count
 
 import numpy as np
@@ -26,13 +28,11 @@ from hitcast.llm.groups import (broadcast_if_small, comparison_tasks, connected_
 from hitcast.session import table_path
 
 WORDS = 5
-#: 21 bands of 6: two documents at similarity 0.85 share a band with probability 0.99995.
-BANDS, ROWS = 21, 6
-BINS = BANDS * ROWS
+#: Minima in a band, and the chance that documents exactly at the threshold share no band.
+ROWS, MISS = 6, 5e-5
 #: Shingles whose documents are compared in one task.
 TASK_SHINGLES = 400_000
 
-_EDGES = (np.arange(BINS + 1, dtype=object) * 2**64 // BINS)[1:-1].astype(np.uint64)
 _MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
@@ -60,40 +60,53 @@ def shingle_set(text: bytes | None) -> np.ndarray:
     return np.unique(total)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def band_count(percent: int) -> int:
+    """Bands needed to find pairs at a similarity of ``percent``: 21 for 85, 33 for 80."""
+    return math.ceil(math.log(MISS) / math.log1p(-(percent / 100) ** ROWS))
+
+
+@lru_cache(maxsize=4)
+def _edges(bins: int) -> np.ndarray:
+    return (np.arange(bins + 1, dtype=object) * 2**64 // bins)[1:-1].astype(np.uint64)
+
+
+def signature(shingles: np.ndarray, bins: int) -> np.ndarray:
     """One minimum per bin of the hash range; empty bins borrow from full ones."""
-    starts = np.concatenate([[0], np.searchsorted(shingles, _EDGES)])
+    starts = np.concatenate([[0], np.searchsorted(shingles, _edges(bins))])
     ends = np.append(starts[1:], len(shingles))
     full = ends > starts
-    source = np.arange(BINS)
+    source = np.arange(bins)
     empty = np.flatnonzero(~full)
     for attempt in count(1):
         if not len(empty):
             return shingles[starts[source]]
-        chosen = (_mix(empty.astype(np.uint64) * _MIX[0] + np.uint64(attempt)) % np.uint64(BINS)).astype(np.int64)
+        chosen = (_mix(empty.astype(np.uint64) * _MIX[0] + np.uint64(attempt)) % np.uint64(bins)).astype(np.int64)
         source[empty[full[chosen]]] = chosen[full[chosen]]
         empty = empty[~full[chosen]]
 
 
-def band_hashes(shingles: np.ndarray) -> np.ndarray:
+def band_hashes(shingles: np.ndarray, bands: int) -> np.ndarray:
     """One bucket key per band of the signature."""
-    rows = signature(shingles).reshape(BANDS, ROWS)
-    key = np.arange(BANDS, dtype=np.uint64)
+    rows = signature(shingles, bands * ROWS).reshape(bands, ROWS)
+    key = np.arange(bands, dtype=np.uint64)
     for column in rows.T:
         key = _mix(key * _MIX[0] + column)
     return key.view(np.int64)
 
 
-def _sketch(texts: pa.Array) -> pa.Array:
-    sizes, names, bands = [], [], []
-    for text in texts:
-        shingles = shingle_set(text.as_py())
-        sizes.append(len(shingles))
-        names.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-        bands.append(band_hashes(shingles) if len(shingles) else None)
-    return pa.StructArray.from_arrays(
-        [pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-        ["n_shingles", "set_id", "bands"])
+def _sketch(n_bands: int):
+    def sketch(texts: pa.Array) -> pa.Array:
+        sizes, names, bands = [], [], []
+        for text in texts:
+            shingles = shingle_set(text.as_py())
+            sizes.append(len(shingles))
+            names.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
+            bands.append(band_hashes(shingles, n_bands) if len(shingles) else None)
+        return pa.StructArray.from_arrays(
+            [pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+            ["n_shingles", "set_id", "bands"])
+
+    return sketch
 
 
 def _compare_sets(percent: int):
@@ -154,7 +167,7 @@ def _overlaps(sets: list[np.ndarray]):
     return counts
 
 
-def duplicate_groups(documents: DataFrame, row_id: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
+def duplicate_groups(documents: DataFrame, row_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """``row_id, n_shingles, component_id, kept`` for every row of ``documents``.
 
     Two documents are linked when 100 * intersection >= ``percent`` * union of
@@ -164,7 +177,7 @@ def duplicate_groups(documents: DataFrame, row_id: str = "doc_id", text: str = "
     read. An empty table gives an empty result.
     """
     documents = documents.select(F.col(row_id).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-    sketch = arrow_udf(_sketch, "struct<n_shingles: bigint, set_id: binary, bands: array<bigint>>")
+    sketch = arrow_udf(_sketch(band_count(percent)), "struct<n_shingles: bigint, set_id: binary, bands: array<bigint>>")
     sketches = cut_lineage(documents.select("id", sketch("text").alias("s")).select("id", "s.*"))
     # equal sets go on as one document, so copies cost nothing from here on
     distinct = (sketches.where("n_shingles > 0").groupBy("set_id")
@@ -187,4 +200,4 @@ def duplicate_groups(documents: DataFrame, row_id: str = "doc_id", text: str = "
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents at similarity 0.85."""
-    return duplicate_groups(spark.read.parquet(table_path(tables_dir, "documents")))
+    return duplicate_groups(spark.read.parquet(table_path(tables_dir, "documents")), percent=85)

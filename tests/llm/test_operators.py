@@ -50,8 +50,8 @@ def test_components_of_chains_and_stars(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-@pytest.mark.parametrize("limit", [10**9, 150])
-def test_duplicate_groups_equal_all_pairs(spark, monkeypatch, limit):
+@pytest.mark.parametrize("limit, percent", [(10**9, 85), (150, 85), (10**9, 80)])
+def test_duplicate_groups_equal_all_pairs(spark, monkeypatch, limit, percent):
     monkeypatch.setattr(near_duplicates, "TASK_SHINGLES", limit)  # the small one cuts groups into blocks
     texts, draw = list(ODD_TEXTS), random.Random(1)
     for seed in range(6):
@@ -68,9 +68,9 @@ def test_duplicate_groups_equal_all_pairs(spark, monkeypatch, limit):
 
     sets = [shingles(t) for t in texts]
     links = [(a, b) for a, b in itertools.combinations(range(len(sets)), 2)
-             if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+             if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     want = components(range(len(sets)), links)
-    got = near_duplicates.duplicate_groups(table(spark, texts)).collect()
+    got = near_duplicates.duplicate_groups(table(spark, texts), percent=percent).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == {
         i: (len(s), want[i], want[i] == i) for i, s in enumerate(sets)}
     assert near_duplicates.duplicate_groups(table(spark, texts).limit(0)).count() == 0
