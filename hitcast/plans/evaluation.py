@@ -129,7 +129,7 @@ def calibration_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = with_file_position(raw_session_table(spark, tables_dir, "validate"))
     rows = usable_rows(rows).select("row_id", LABEL, ridge_prediction(model).alias("p"))
     ranked = with_global_rank(rows, [F.col("p").asc(), F.col("row_id").asc()], "k")
-    n = rows.count()
+    n = ranked.count()
     banded = ranked.withColumn("decile", (F.floor(F.col("k") * 10 / F.lit(n)) + 1).cast("int"))
     return banded.groupBy("decile").agg(
         F.count(F.lit(1)).alias("rows"), F.min(F.exp("p")).alias("min_predicted"),
@@ -187,14 +187,15 @@ def forest_size_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How alike every pair of stored models predicts: correlation and mean gap (log scale).
+    """How alike the newest stored model and each older one predict: correlation and mean gap (log scale).
 
-    All models score the usable validation rows in one scan; the pairwise
-    statistics are one global aggregation over those prediction columns.
+    All models score the usable validation rows in one scan, and two sums per
+    older model compare them. ``model_a`` is the newest model.
     """
     st, rows, models = _all_models(spark, tables_dir)
     v = with_predictions(_usable_validation(spark, tables_dir), st, models)
-    pairs = [(a, b) for i, a in enumerate(rows) for b in rows[i + 1:]]
+    newest = max(rows, key=lambda r: (r["saved_at"], r["model_id"]))
+    pairs = [(newest, older) for older in rows if older["model_id"] != newest["model_id"]]
     aggs = [F.count(F.lit(1)).alias("rows")]
     for k, (a, b) in enumerate(pairs):
         pa, pb = F.col(pred_col(a["model_id"])), F.col(pred_col(b["model_id"]))

@@ -167,15 +167,15 @@ def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys of the scoring table held by two or more rows, and how many distinct versions.
 
-    Rows are first collapsed to distinct versions (grouping all columns, NaN
-    equal to NaN), then counted per key; both steps aggregate map-side, so a
-    key repeated in a large share of rows does not overload one task.
+    Keys alone are counted first. Only the rows of repeated keys are then read
+    whole and collapsed to distinct versions (NaN equal to NaN). Both counts
+    aggregate map-side, so a key held by a large share of rows does not overload
+    one task.
     """
     df = raw_session_table(spark, tables_dir, "score").filter(F.col(KEY).isNotNull())
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = versions.groupBy(KEY).agg(F.sum("_n").alias("occurrences"),
-                                        F.count(F.lit(1)).alias("versions"))
-    return (per_key.filter(F.col("occurrences") >= 2)
+    repeated = df.groupBy(KEY).agg(F.count(F.lit(1)).alias("occurrences")).filter(F.col("occurrences") >= 2)
+    versions = df.join(repeated, KEY).distinct()
+    return (versions.groupBy(KEY, "occurrences").agg(F.count(F.lit(1)).alias("versions"))
             .withColumn("conflicting", F.col("versions") > 1))
 
 

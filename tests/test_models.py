@@ -93,8 +93,12 @@ def test_calibration_bands_match_pandas(spark, small):
     v = v.assign(p=p).sort_values(["p", "row_id"]).reset_index(drop=True)
     v["decile"] = (np.arange(len(v)) * 10 // len(v)) + 1
     want = v.groupby("decile").size().to_dict()
-    got = {r["decile"]: r["rows"] for r in evaluation.calibration_by_decile(spark, small).collect()}
-    assert got == want
+    rows = evaluation.calibration_by_decile(spark, small).collect()
+    assert {r["decile"]: r["rows"] for r in rows} == want
+    for r in rows:
+        own = v[v["decile"] == r["decile"]]
+        assert r["mean_predicted"] == pytest.approx(np.exp(own["p"]).mean(), rel=1e-7)
+        assert r["mean_actual"] == pytest.approx(np.exp(own["y"]).mean(), rel=1e-9)
 
 
 def test_ridge_contributions_add_up(spark, small):
@@ -198,9 +202,56 @@ def test_model_agreement_matches_python(spark, small):
     v = _usable(_pandas(small, "sessions_validate"))
     preds = {mid: np.array([_python_prediction(m, row) for _, row in v.iterrows()]) for mid, m in models.items()}
     got = evaluation.model_agreement(spark, small).collect()
-    assert len(got) == len(models) * (len(models) - 1) // 2
+    newest = max(st.with_data(), key=lambda r: (r["saved_at"], r["model_id"]))["model_id"]
+    assert {(r["model_a"], r["model_b"]) for r in got} == {(newest, m) for m in models if m != newest}
     for r in got:
         a, b = preds[r["model_a"]], preds[r["model_b"]]
         assert r["rows"] == len(v)
         assert r["mean_abs_diff"] == pytest.approx(np.mean(np.abs(a - b)), rel=1e-9)
         assert r["correlation"] == pytest.approx(np.corrcoef(a, b)[0, 1], rel=1e-7)
+
+
+def test_worst_predictions_match_pandas(spark, small):
+    model = ModelStore(spark, small).load("models/ridge")
+    raw = _pandas(small, "sessions_validate")
+    raw["row_id"] = range(len(raw))
+    v = _usable(raw)
+    predicted = np.exp(v[list(FEATURES)].to_numpy(float) @ np.array(model.coefficients) + model.intercept)
+    v = v.assign(sq_err=(np.exp(v["y"]) - predicted) ** 2).sort_values(["sq_err", "row_id"], ascending=[False, True])
+    got = predictions.worst_predictions(spark, small, k=30).orderBy("rank").toPandas()
+    assert got["row_id"].tolist() == v["row_id"].head(30).tolist()
+    assert np.allclose(got["sq_err"], v["sq_err"].head(30), rtol=1e-7)
+
+
+def test_feature_covariance_matches_numpy(spark, small):
+    want = np.cov(_usable(_pandas(small, "sessions_train"))[list(FEATURES)].to_numpy(float).T, bias=True)
+    got = np.full_like(want, np.nan)
+    for r in profiling.feature_covariance(spark, small).collect():
+        got[r["i"], r["j"]] = r["covariance"]
+    assert np.allclose(got, want, rtol=1e-7, atol=1e-9 * np.abs(want).max())
+
+
+def test_presets_compared_on_the_same_rows(spark, small, out_dir):
+    rows = {r["preset"]: r for r in jobs.train_validate_all(spark, small, out_dir=out_dir).collect()}
+    usable, y = len(_usable(_pandas(small, "sessions_validate"))), _usable(_pandas(small, "sessions_train"))["y"].mean()
+    assert set(rows) == {"ridge", "forest", "boosted", "deep_forest", "constant"}
+    assert {r["rows"] for r in rows.values()} == {usable}
+    actual = np.exp(_usable(_pandas(small, "sessions_validate"))["y"])
+    assert rows["constant"]["rmse"] == pytest.approx(np.sqrt(np.mean((actual - np.exp(y)) ** 2)), rel=1e-9)
+    assert all(rows[p]["rmse"] < rows["constant"]["rmse"] for p in ("forest", "boosted", "deep_forest"))
+
+
+def test_forest_refit_covers_both_labelled_tables(spark, small, out_dir):
+    trees = jobs.retrain_on_all_labelled(spark, small, out_dir=out_dir).collect()
+    n = sum(len(_usable(_pandas(small, f"sessions_{split}"))) for split in ("train", "validate"))
+    assert len(trees) == 20 and all(t["depth"] <= 5 and t["num_nodes"] % 2 for t in trees)
+    # each tree draws about as many rows as there are
+    assert np.mean([t["root_weight"] for t in trees]) == pytest.approx(n, rel=0.05)
+
+
+def test_boosted_forecast_covers_all_usable_rows(spark, small, out_dir):
+    got = jobs.train_predict_boosted(spark, small, out_dir=out_dir).toPandas()
+    assert len(got) == len(_usable(_pandas(small, "sessions_score"), label=False))
+    y = _usable(_pandas(small, "sessions_train"))["y"]
+    # an average of leaves can't leave the range of labels by much
+    assert got["hits"].between(np.exp(y.min() - 1), np.exp(y.max() + 1)).all()
