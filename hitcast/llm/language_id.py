@@ -128,10 +128,13 @@ def learn_languages(examples: DataFrame, text: str = "text", lang: str = "lang")
     """
     examples = (examples.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
                 .where("text is not null and lang is not null").withColumn("hash", F.xxhash64("text")))
+    # hashes are uniform: twice as many texts as needed lie below this share of their range, and only those are ranked
+    sizes = examples.groupBy("lang").agg(F.approx_count_distinct("hash").alias("size"))
+    share = F.least(F.lit(1.0), 2 * TEXTS_PER_LANGUAGE / F.col("size"))
+    few = (examples.join(F.broadcast(sizes), "lang").where(F.col("hash") / 2.0**63 <= 2 * share - 1)
+           .dropDuplicates(["lang", "hash"]))
     ranked = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    chosen = (examples.select("lang", "hash").distinct().withColumn("rank", ranked)
-              .where(F.col("rank") <= TEXTS_PER_LANGUAGE).drop("rank"))
-    sample = examples.join(F.broadcast(chosen), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
+    sample = few.withColumn("rank", ranked).where(F.col("rank") <= TEXTS_PER_LANGUAGE)
 
     def count(batches):
         for batch in batches:
