@@ -25,8 +25,8 @@ from hitcast.session import table_path
 
 #: Segmentations returned of each text.
 BEST = 3
-#: Different words a worker remembers (some 250 MB), and documents looked at together.
-MOST_WORDS, TOGETHER = 800_000, 256
+#: Different words a worker remembers (some 130 MB), and documents looked at together.
+MOST_WORDS, TOGETHER = 400_000, 256
 
 
 class Lattice:
@@ -168,11 +168,13 @@ def segment_texts(documents: DataFrame, vocabulary: str, text: str = "text", mos
     """``documents`` with a column ``segmentations``: an array of structs ``score, ids``, best first.
 
     ``vocabulary`` is a SentencePiece model file; ``ids`` are little-endian
-    unsigned 32-bit numbers. An empty text has one empty segmentation, a null
-    text null. A column ``segmentations`` of the input is replaced; others stay.
+    unsigned 32-bit numbers. A second column, ``same_text``, says whether the
+    best ids decode to the text. An empty text has one empty segmentation; for a
+    null text both columns are null. Columns of these names in the input are
+    replaced; others stay.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary_bytes(vocabulary))
-    kind = pa.list_(pa.struct([("score", pa.float64()), ("ids", pa.binary())]))
+    kind = pa.struct([("found", pa.list_(pa.struct([("score", pa.float64()), ("ids", pa.binary())]))), ("same_text", pa.bool_())])
 
     def segment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         segmenter = shared_segmenter(shared.value)
@@ -181,13 +183,15 @@ def segment_texts(documents: DataFrame, vocabulary: str, text: str = "text", mos
             for start in range(0, len(batch), TOGETHER):
                 texts = batch.slice(start, TOGETHER).to_pylist()
                 found = segmenter.segment([t or "" for t in texts], most)
-                rows.append(pa.array([None if t is None else [{"score": s, "ids": i} for s, i in own]
-                                      for t, own in zip(texts, found)], kind))
+                rows.append(pa.array([None if t is None else {
+                    "found": [{"score": s, "ids": i} for s, i in own],
+                    "same_text": decode_ids(own[0][1], segmenter.pieces) == t} for t, own in zip(texts, found)], kind))
             yield pa.concat_arrays(rows) if rows else pa.array([], kind)
 
     segment.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return documents.withColumn("segmentations",
-                                arrow_udf(segment, "array<struct<score: double, ids: binary>>")(F.col(text)))
+    both = arrow_udf(segment, "struct<found: array<struct<score: double, ids: binary>>, same_text: boolean>")
+    return documents.withColumn("segmentations", both.asNondeterministic()(F.col(text))).withColumns(
+        {"same_text": F.col("segmentations.same_text"), "segmentations": F.col("segmentations.found")})
 
 
 def decode_texts(rows: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
@@ -205,8 +209,7 @@ def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Of every document: pieces and checksum of the best segmentation, the best scores, and whether decoding gives the text back."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     documents = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
-    rows = segment_texts(documents, vocabulary).select(
-        "doc_id", "text", F.get("segmentations", F.lit(0))["ids"].alias("ids"), F.col("segmentations.score").alias("scores"))
-    return decode_texts(rows, vocabulary).select(
-        "doc_id", (F.length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), "scores",
-        (F.col("decoded") == F.col("text")).alias("same_text"))
+    ids = F.get("segmentations", F.lit(0))["ids"]
+    return segment_texts(documents, vocabulary).select(
+        "doc_id", (F.length(ids) / 4).cast("long").alias("n_pieces"), F.crc32(ids).alias("ids_crc32"),
+        F.col("segmentations.score").alias("scores"), "same_text")

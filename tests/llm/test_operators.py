@@ -213,6 +213,7 @@ def test_texts_are_decoded_and_counted(spark):
     rows = segmentation.segment_texts(table(spark, ODD_TEXTS), file).withColumn("ids", F.get("segmentations", F.lit(0))["ids"])
     rows = token_counts.count_tokens(segmentation.decode_texts(rows, file), file).orderBy("doc_id").collect()
     assert [r["decoded"] for r in rows] == ODD_TEXTS
+    assert [r["same_text"] for r in rows] == [None if t is None else True for t in ODD_TEXTS]
     assert [r["tokens"]["n_tokens"] for r in rows] == [len(r["ids"] or b"") // 4 for r in rows]
 
 
