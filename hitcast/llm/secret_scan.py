@@ -6,7 +6,8 @@ other string of letters and digits that could be a credential: its tokens are
 tagged as beginning, inside or outside a secret, by their shape, the words
 around them and what else the file holds, and decoded with the Viterbi
 algorithm. It learns from a sample of the same texts, in which strings found by
-the patterns are the secrets and all other strings are not.
+the patterns are the secrets and all other strings are not. Texts with and
+without such secrets are sampled apart, so rare secrets are learned from too.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
 
+from hitcast.llm.groups import cut_lineage
 from hitcast.session import table_path
 
 #: Pattern, the group whose length counts, and its least length. An ASCII letter of the first stands for both cases.
@@ -34,6 +36,8 @@ KINDS = (*PATTERNS, TAGGED)
 
 #: Different texts learned from, and strings taken from them.
 SAMPLE_TEXTS, SAMPLE_STRINGS = 4000, 6000
+#: Up to one in so many of them has a secret that a pattern finds, however rare those are.
+SECRET_PART = 4
 #: A string that could be a secret: 16 characters or more without a blank, a digit among them.
 _STRING = re.compile(r"(?<![A-Za-z0-9+/_.=~-])[A-Za-z0-9+/_.=~-]{16,}")
 _TOKEN = re.compile(r"[A-Za-z0-9]+")
@@ -166,23 +170,45 @@ def find_secrets(text: str, tagger: SecretTagger | None) -> list[tuple[str, int,
     return sorted(spans + added, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def labelled_strings(text: str) -> list[tuple[list[list[str]], list[int]]]:
+    """Features and tags of each string of a text, by the patterns' matches."""
+    spans = pattern_spans(text)
+    return [(features, known_tags(places, spans)) for places, features in strings(text)]
+
+
+def _two_parts(rows: DataFrame, order: str, size: int) -> DataFrame:
+    """The first ``size`` rows by ``order``, of which up to one in ``SECRET_PART`` is ``secret``."""
+    part = lambda secret, n: rows.where(F.col("secret") == secret).orderBy(order).limit(n)
+    return part(True, size // SECRET_PART).union(part(False, size - size // SECRET_PART))
+
+
 def learn_secrets(documents: DataFrame, text: str = "text") -> SecretTagger | None:
-    """A tagger learned from the ``SAMPLE_TEXTS`` texts with the smallest hashes; None if no pattern matches there."""
+    """A tagger learned from ``SAMPLE_TEXTS`` texts; None if no string of any text lies in a pattern's match.
+
+    Of the texts with such a string and of those without, the ones with the
+    smallest hashes are taken.
+    """
     rows = documents.select(F.col(text).alias("text")).where("text is not null").withColumn("hash", F.xxhash64("text"))
-    chosen = rows.select("hash").distinct().orderBy("hash").limit(SAMPLE_TEXTS)
+
+    def secret(texts: pa.Array) -> pa.Array:
+        return pa.array([bool(pattern_spans(value)) and any(BEGIN in tags for _, tags in labelled_strings(value))
+                         for value in texts.to_pylist()], pa.bool_())
+
+    marked = rows.select("hash", arrow_udf(secret, "boolean").asNondeterministic()("text").alias("secret"))
+    chosen = _two_parts(cut_lineage(marked.distinct()), "hash", SAMPLE_TEXTS).select("hash")
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for value in batch["text"].to_pylist():
-                spans = pattern_spans(value)
-                found = [(features, known_tags(places, spans)) for places, features in strings(value)]
-                if found:
-                    yield pa.record_batch([pa.array([f for f, _ in found]), pa.array([t for _, t in found])], ["features", "tags"])
-
-    found = (rows.join(F.broadcast(chosen), "hash").dropDuplicates(["hash"]).select("text")
-             .mapInArrow(examples, "features array<array<string>>, tags array<long>")
-             .orderBy(F.xxhash64("features", "tags")).limit(SAMPLE_STRINGS).collect())
-    if not any(BEGIN in row["tags"] for row in found):
+                if found := labelled_strings(value):
+                    yield pa.record_batch([pa.array([f for f, _ in found]), pa.array([t for _, t in found]),
+                                           pa.array([BEGIN in t for _, t in found])], ["features", "tags", "secret"])
+
+    found = cut_lineage(rows.join(F.broadcast(chosen), "hash").dropDuplicates(["hash"]).select("text")
+                        .mapInArrow(examples, "features array<array<string>>, tags array<long>, secret boolean")
+                        .withColumn("order", F.xxhash64("features", "tags")))
+    found = _two_parts(found, "order", SAMPLE_STRINGS).collect()
+    if not any(row["secret"] for row in found):
         return None
     return SecretTagger().learn([(row["features"], row["tags"]) for row in found])
 

@@ -185,6 +185,17 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[len(ODD_TEXTS)].count("[secret]") == 1 and masked[len(ODD_TEXTS)].endswith("not")
 
 
+def test_secrets_are_learned_from_however_rare(spark, monkeypatch):
+    # invented credential, in one text of 300
+    monkeypatch.setattr(secret_scan, "SAMPLE_TEXTS", 8)
+    monkeypatch.setattr(secret_scan, "SAMPLE_STRINGS", 8)
+    plain = [f"order-{n}-{n}2345678901 and part-{n}-{n}9876543210 are here" for n in range(299)]
+    for n in range(3):
+        secret = f"the token = \"{n}f3a9c07b15d2e84{n}\" is here"
+        assert secret_scan.learn_secrets(table(spark, [*plain, secret])) is not None
+    assert secret_scan.learn_secrets(table(spark, plain)) is None
+
+
 def test_segmentations_equal_trying_all(spark):
     pieces = read_pieces(vocabulary_bytes(vocabulary("piece_bpe_32k.model")))
 
