@@ -18,7 +18,7 @@ import re
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.functions import arrow_udf
 
 from hitcast.session import table_path
@@ -30,6 +30,8 @@ TEXTS_PER_LANGUAGE = 400
 #: Bytes coded at once.
 SLICE = 1 << 19
 UNKNOWN = "und"
+#: A text may cost so many times the bits per byte of a typical text in its language, and so many bits besides.
+WIDTH, FREE_BITS = 2.2, 128
 
 _LETTER = re.compile(r"[^\W\d_]")
 _FOLD = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
@@ -120,11 +122,11 @@ class LanguageTrees:
         np.add.at(out, [i for i, _ in parts], total[ends] - total[ends - sizes + ORDER])
 
 
-def learn_languages(examples: DataFrame, text: str = "text", lang: str = "lang") -> LanguageTrees | None:
-    """Context trees of every language in ``examples``; None if no example has letters and a language.
+def ranked_texts(examples: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """``lang, text, rank, size``: different texts of each language by rank of their hashes, and how many there are.
 
-    Learns from at most ``TEXTS_PER_LANGUAGE`` different texts of each language,
-    those with the smallest hashes, so the sample doesn't depend on row order.
+    Of a language with more, about twice ``TEXTS_PER_LANGUAGE`` are given. Ranks
+    don't depend on row order.
     """
     examples = (examples.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
                 .where("text is not null and lang is not null").withColumn("hash", F.xxhash64("text")))
@@ -133,8 +135,23 @@ def learn_languages(examples: DataFrame, text: str = "text", lang: str = "lang")
     share = F.least(F.lit(1.0), 2 * TEXTS_PER_LANGUAGE / F.col("size"))
     few = (examples.join(F.broadcast(sizes), "lang").where(F.col("hash") / 2.0**63 <= 2 * share - 1)
            .dropDuplicates(["lang", "hash"]))
-    ranked = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    sample = few.withColumn("rank", ranked).where(F.col("rank") <= TEXTS_PER_LANGUAGE)
+    own = Window.partitionBy("lang")
+    return few.select("lang", "text", F.row_number().over(own.orderBy("hash")).alias("rank"), F.count("*").over(own).alias("size"))
+
+
+def _last_learned(held_out: bool) -> Column:
+    """Rank of the last text of a language that is learned from; ``held_out`` leaves a fifth for other uses."""
+    return F.least(F.lit(TEXTS_PER_LANGUAGE), F.expr("size - size div 5") if held_out else F.col("size"))
+
+
+def learn_languages(examples: DataFrame, text: str = "text", lang: str = "lang", held_out: bool = False) -> LanguageTrees | None:
+    """Context trees of every language in ``examples``; None if no example has letters and a language.
+
+    Learns from at most ``TEXTS_PER_LANGUAGE`` different texts of each language,
+    those with the smallest hashes; with ``held_out``, from four fifths at most,
+    so that :func:`byte_limits` finds texts that the trees don't know.
+    """
+    sample = ranked_texts(examples, text, lang).where(F.col("rank") <= _last_learned(held_out))
 
     def count(batches):
         for batch in batches:
@@ -180,6 +197,30 @@ def identify_languages(documents: DataFrame, trees: LanguageTrees | None, text:
     return documents.withColumn("language", udf(F.col(text)))
 
 
+def byte_limits(examples: DataFrame, trees: LanguageTrees, text: str = "text", lang: str = "lang") -> dict[str, float]:
+    """The most bits per byte that a long text of each language may cost, from the examples that ``trees`` left out.
+
+    ``trees`` must come from the same examples, with ``held_out``. A language
+    without such texts has no limit. The limit is ``WIDTH`` times the median, of
+    the language or of the middle one of all languages, whichever is greater:
+    a few texts that are near copies of learned ones would set it too low.
+    """
+    others = ranked_texts(examples, text, lang).where(F.col("rank") > _last_learned(True)).select("lang", "text")
+    typical = {r["lang"]: r["bits"] for r in
+               identify_languages(others, trees).where("language.lang_pred = lang").groupBy("lang")
+               .agg(F.median("language.bits_per_byte").alias("bits")).collect()}
+    middle = np.median(list(typical.values())) if typical else 0
+    return {name: WIDTH * float(max(bits, middle)) for name, bits in typical.items()}
+
+
+def within_limits(limits: dict[str, float], text: str = "text") -> Column:
+    """Whether an identified text is cheap enough to be in its predicted language; short ones have more room."""
+    if not limits:
+        return F.lit(True)
+    limit = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))[F.col("language.lang_pred")]
+    return F.coalesce(F.col("language.bits_per_byte") <= limit + FREE_BITS / F.octet_length(text), F.lit(True))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document, learned from those outside the held-out quarter."""
     documents = spark.read.parquet(table_path(tables_dir, "documents"))

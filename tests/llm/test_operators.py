@@ -17,6 +17,7 @@ from hitcast.llm.pieces import read_pieces, vocabulary_bytes
 
 ENGLISH = "the of and to in is that it was for on are with as his they be at one have this from by hot word but what some".split()
 FRENCH = "le la les de des et que qui dans pour pas sur une est avec plus par ce il elle sont nous vous mais très été où déjà".split()
+FINNISH = "ja on ei se että hän oli mutta niin kun kuin myös joka ovat sen minä vain jos nyt hyvin mitä tämä kaikki yksi".split()
 ODD_TEXTS = [None, "", " \n\t ", "x", "a\x00b", "é" * 50, "▁ _  two  spaces ", "word " * 3000, "日本語のテキスト 123", "same text here", "same text here"]
 
 
@@ -121,6 +122,16 @@ def test_languages_of_texts_not_learned_from(spark):
     assert language_id.identify_languages(table(spark, ["a"]), nothing).first()["language"]["lang_pred"] == "und"
 
 
+def test_texts_in_languages_not_learned_are_dropped(spark, small):
+    import corpus_pipeline
+    docs = spark.read.parquet(os.path.join(small, "documents.parquet")).limit(0)
+    rows = [(i, prose(w, i), lang, None, None) for i, (w, lang) in enumerate([(ENGLISH, "en"), (FRENCH, "fr")] * 30)]
+    rows += [(100, prose(ENGLISH, 100), None, None, None), (101, prose(FRENCH, 101), None, None, None)]
+    rows += [(200 + i, prose(FINNISH, i), None, None, None) for i in range(5)]
+    left = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, docs.schema), small)
+    assert sorted(r["doc_id"] for r in left.collect()) == [*range(60), 100, 101]
+
+
 def test_archives_give_pages_back_and_filters_skip(spark, out_dir):
     pages = [(1, "http://a.org/x y\r\nz", "<p>é</p>"), (2, None, None), (3, "http://b.org", "<p>é</p>"), (4, "u", ""), (9, "v", "WARC/1.1\r\n\r\n" * 9000)]
     path = os.path.join(out_dir, "archives")
