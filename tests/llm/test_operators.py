@@ -110,6 +110,20 @@ def test_quality_measures_equal_a_plain_count(spark):
     assert [r["doc_id"] for r in good.collect()] == [len(texts) - 1] and good.columns == table(spark, []).columns
 
 
+@pytest.mark.parametrize("lang", ["ru", None])
+def test_clean_texts_of_any_language_are_good(spark, small, lang):
+    import corpus_pipeline
+    schema = spark.read.parquet(os.path.join(small, "documents.parquet")).schema
+    draw = random.Random(6)
+    russian = "и в не на что он с как это по но из у за от так для же вы мы".split()
+    name = lambda: "".join(draw.choice("абвгдежзиклмнопрст") for _ in range(7))
+    text = lambda: " ".join(draw.choice(russian) if i % 3 == 0 else name() for i in range(150))
+    rows = [(i, text(), lang, None, None) for i in range(20)]
+    rows.append((99, " ".join(name() for _ in range(150)), "en" if lang else None, None, None))
+    good = corpus_pipeline.good_quality(spark, spark.createDataFrame(rows, schema), small)
+    assert sorted(r["doc_id"] for r in good.collect()) == [*range(20)]
+
+
 def test_languages_of_texts_not_learned_from(spark):
     rows = [(prose(w, s), lang) for w, lang in ((ENGLISH, "en"), (FRENCH, "fr")) for s in range(20)] + [(None, "en"), ("x", None)]
     trees = language_id.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
