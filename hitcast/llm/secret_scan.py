@@ -6,14 +6,18 @@ other string of letters and digits that could be a credential: its tokens are
 tagged as beginning, inside or outside a secret, by their shape, the words
 around them and what else the file holds, and decoded with the Viterbi
 algorithm. It learns from a sample of the same texts, in which strings found by
-the patterns are the secrets and all other strings are not. Texts with and
+the patterns are the secrets and others are not, unless they are assigned to the
+name of a secret; those are left out. Texts with and
 without such secrets are sampled apart, so rare secrets are learned from too.
+Made-up lines add assignments under names that no pattern knows.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 
@@ -38,11 +42,18 @@ KINDS = (*PATTERNS, TAGGED)
 SAMPLE_TEXTS, SAMPLE_STRINGS = 4000, 6000
 #: Up to one in so many of them has a secret that a pattern finds, however rare those are.
 SECRET_PART = 4
-#: A string that could be a secret: 16 characters or more without a blank, a digit among them.
-_STRING = re.compile(r"(?<![A-Za-z0-9+/_.=~-])[A-Za-z0-9+/_.=~-]{16,}")
+#: Made-up lines with a secret, and as many without.
+MADE_LINES = 400
+#: Names of secrets, as whole words or at the end of one.
+_NAME = r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|auth|bearer|credentials?|private)(?![A-Za-z])"
+#: Strings that could be secrets: 8 characters or more without a blank, with a digit or after the name of a secret.
+_STRING = re.compile(r"(?<![A-Za-z0-9+/_.=~-])(?=[A-Za-z+/_.=~-]*[0-9])[A-Za-z0-9+/_.=~-]{8,}")
+_NAMED = re.compile(_NAME + r"""[^A-Za-z0-9]{1,8}(?<![+/_.~-])([A-Za-z0-9][A-Za-z0-9+/_.=~-]{7,})""", re.I | re.A)
+#: Every name holds one of these; looking for them first is faster than the pattern.
+_PARTS = ("pass", "pwd", "secret", "token", "key", "auth", "bearer", "credential", "private")
 _TOKEN = re.compile(r"[A-Za-z0-9]+")
 _WORD_BEFORE = re.compile(r"([A-Za-z_]+)[^A-Za-z_]*$")
-_SECRET_WORDS = re.compile(r"pass|pwd|secret|token|key|auth|bearer|credential|private", re.I)
+_SECRET_WORDS = re.compile(_NAME, re.I)
 OUTSIDE, BEGIN, INSIDE = range(3)
 
 
@@ -52,18 +63,29 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
             for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
 
 
+def _named(text: str, at: int) -> str:
+    """What kind of word stands before a place, and whether a value is assigned to it there."""
+    before = _WORD_BEFORE.search(text, max(0, at - 40), at)
+    if not before:
+        return "none"
+    between = text[before.end(1):at]
+    return f"{'secret' if _SECRET_WORDS.search(before[1]) else 'other'} {':' in between or '=' in between}"
+
+
 def strings(text: str) -> Iterator[tuple[list[tuple[int, int]], list[list[str]]]]:
     """The places of each string's tokens, and the features of each token."""
-    found = [m for m in _STRING.finditer(text) if any(c.isdigit() for c in m[0]) and _TOKEN.search(m[0])]
+    found = [m.span() for m in _STRING.finditer(text)]
+    low = text.lower()
+    if any(part in low for part in _PARTS):
+        ends = {end for _, end in found}
+        found = sorted(found + [m.span(1) for m in _NAMED.finditer(text) if m.end(1) not in ends])
     if not found:
         return
     file = ["file:words" if _SECRET_WORDS.search(text) else "file:no words", f"file:strings{min(3, len(found).bit_length())}"]
-    for m in found:
-        tokens = list(_TOKEN.finditer(text, m.start(), m.end()))
-        before = _WORD_BEFORE.search(text, max(0, m.start() - 40), m.start())
-        word = before[1].lower() if before else ""
-        around = [*file, "word:secret" if _SECRET_WORDS.search(word) else f"word:{len(word) > 0}",
-                  f"before:{text[m.start() - 1:m.start()]}", f"after:{text[m.end():m.end() + 1]}", f"tokens:{min(len(tokens), 6)}"]
+    for start, end in found:
+        tokens = list(_TOKEN.finditer(text, start, end))
+        around = [*file, f"word:{_named(text, start)}", f"before:{text[max(0, start - 1):start]}", f"after:{text[end:end + 1]}",
+                  f"tokens:{min(len(tokens), 6)}"]
         features = []
         for i, token in enumerate(tokens):
             own, size = token[0], len(token[0])
@@ -72,7 +94,7 @@ def strings(text: str) -> Iterator[tuple[list[tuple[int, int]], list[list[str]]]
             spread = -sum(n / size * math.log2(n / size) for n in Counter(own).values())
             features.append([*around, f"size:{size.bit_length()}", f"digits:{4 * digits // size}", f"upper:{4 * upper // size}",
                              f"turns:{turns.bit_length()}", f"spread:{int(spread)}", f"place:{min(i, 2)}",
-                             f"hex:{set(own.lower()) <= set('0123456789abcdef')}",
+                             f"name:{_named(text, token.start())}", f"long:{size >= 8}", f"hex:{set(own.lower()) <= set('0123456789abcdef')}",
                              f"sign:{text[token.start() - 1:token.start()] if i else ''}"])
         yield [t.span() for t in tokens], features
 
@@ -171,9 +193,33 @@ def find_secrets(text: str, tagger: SecretTagger | None) -> list[tuple[str, int,
 
 
 def labelled_strings(text: str) -> list[tuple[list[list[str]], list[int]]]:
-    """Features and tags of each string of a text, by the patterns' matches."""
+    """Features and tags of each string of a text, by the patterns' matches.
+
+    A string that no pattern matches but that is assigned to the name of a secret
+    may well be one, so it is left out.
+    """
     spans = pattern_spans(text)
-    return [(features, known_tags(places, spans)) for places, features in strings(text)]
+    found = [(features, known_tags(places, spans)) for places, features in strings(text)]
+    return [(features, tags) for features, tags in found if BEGIN in tags or not any("name:secret True" in own for own in features)]
+
+
+def made_lines() -> Iterator[tuple[list[list[str]], list[int]]]:
+    """Features and tags of strings in made-up lines: values assigned to names of secrets, and others near such names."""
+    draw = random.Random(11)
+    letters, plain = string.ascii_letters + string.digits, string.ascii_lowercase
+    value = lambda signs, least, most: "".join(draw.choice(signs) for _ in range(draw.randint(least, most)))
+    for _ in range(MADE_LINES):
+        name = draw.choice(("pwd", "auth", "credential", "credentials", "passphrase", "passcode", "private_key", "key", "bearer", "db_pwd"))
+        own = value(draw.choice((letters, string.ascii_letters, plain + string.digits)), 8, 24)
+        quote, tail = draw.choice(("", "", '"', "'")), draw.choice(("", *(sign + value(plain, 2, 9) for sign in " \n,;")))
+        head = f"{draw.choice(('', value(plain, 2, 9) + ' '))}{name}"
+        text = f"{head}{draw.choice((': ', ':', ' = ', '='))}{quote}{own}{quote}{tail}"
+        start = len(head) - len(name)
+        span = [("", start, text.index(own, len(head)) + len(own))]
+        yield from ((features, known_tags(places, span)) for places, features in strings(text))
+        other = draw.choice((value(plain, 8, 14), f"{value(plain, 3, 8)}-{value(string.digits, 2, 6)}", value(string.digits, 8, 12)))
+        text = draw.choice((f"{head} {other}{tail}", f"{value(plain, 3, 9)}: {other} {name}", f"{name}. {value(plain, 2, 9)} = {other}{tail}"))
+        yield from ((features, [OUTSIDE] * len(places)) for places, features in strings(text))
 
 
 def _two_parts(rows: DataFrame, order: str, size: int) -> DataFrame:
@@ -182,8 +228,8 @@ def _two_parts(rows: DataFrame, order: str, size: int) -> DataFrame:
     return part(True, size // SECRET_PART).union(part(False, size - size // SECRET_PART))
 
 
-def learn_secrets(documents: DataFrame, text: str = "text") -> SecretTagger | None:
-    """A tagger learned from ``SAMPLE_TEXTS`` texts; None if no string of any text lies in a pattern's match.
+def learn_secrets(documents: DataFrame, text: str = "text") -> SecretTagger:
+    """A tagger learned from ``SAMPLE_TEXTS`` texts and from made-up lines, which are all it has if no text holds a string.
 
     Of the texts with such a string and of those without, the ones with the
     smallest hashes are taken.
@@ -208,9 +254,7 @@ def learn_secrets(documents: DataFrame, text: str = "text") -> SecretTagger | No
                         .mapInArrow(examples, "features array<array<string>>, tags array<long>, secret boolean")
                         .withColumn("order", F.xxhash64("features", "tags")))
     found = _two_parts(found, "order", SAMPLE_STRINGS).collect()
-    if not any(row["secret"] for row in found):
-        return None
-    return SecretTagger().learn([(row["features"], row["tags"]) for row in found])
+    return SecretTagger().learn([*((row["features"], row["tags"]) for row in found), *made_lines()])
 
 
 def scan_secrets(documents: DataFrame, tagger: SecretTagger | None, text: str = "text") -> DataFrame:

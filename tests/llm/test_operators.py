@@ -214,11 +214,22 @@ def test_secrets_are_learned_from_however_rare(spark, monkeypatch):
     # invented credential, in one text of 300
     monkeypatch.setattr(secret_scan, "SAMPLE_TEXTS", 8)
     monkeypatch.setattr(secret_scan, "SAMPLE_STRINGS", 8)
+    monkeypatch.setattr(secret_scan, "MADE_LINES", 0)
     plain = [f"order-{n}-{n}2345678901 and part-{n}-{n}9876543210 are here" for n in range(299)]
     for n in range(3):
         secret = f"the token = \"{n}f3a9c07b15d2e84{n}\" is here"
-        assert secret_scan.learn_secrets(table(spark, [*plain, secret])) is not None
-    assert secret_scan.learn_secrets(table(spark, plain)) is None
+        features = next(secret_scan.strings(secret))[1]
+        assert secret_scan.learn_secrets(table(spark, [*plain, secret])).tag(features) == [secret_scan.BEGIN]
+    assert secret_scan.learn_secrets(table(spark, plain)).tag(features) == [secret_scan.OUTSIDE]
+
+
+def test_short_credentials_under_other_names_are_found(spark):
+    # invented credentials
+    found = {"pwd: Tr0ub4dor3x": "Tr0ub4dor3x", "auth = 'correcthorse' ok": "correcthorse", "my credential: Zebrafinch": "Zebrafinch"}
+    plain = ["author: Montgomery", "the key question of 2024-10-11", "the private conversation", "call 5550123456 now"]
+    documents = table(spark, [*found, *plain, *(f"order-{n}-{n}2345678901 of 2024-10-{n}" for n in range(10, 30))])
+    rows = secret_scan.scan_secrets(documents, secret_scan.learn_secrets(documents)).orderBy("doc_id").collect()
+    assert [[r["text"][s["start"]:s["end"]] for s in r["secrets"]] for r in rows] == [*([v] for v in found.values()), *[[]] * 24]
 
 
 def test_segmentations_equal_trying_all(spark):
