@@ -4,8 +4,8 @@ Every vector is turned by one random rotation into a few hundred directions and
 keeps only their signs, with a correction factor: the inner product of the unit
 vector and its own sign vector. With the factor, signs of one vector and the
 small-integer form of another give an unbiased estimate of their cosine and a
-bound on its error. Signs also serve as bucket keys, so that estimates are made
-only inside buckets. A pair is dropped when even the upper bound is below the
+bound on its error. Signs in other random directions, used once each, serve as
+bucket keys, so that estimates are made only inside buckets. A pair is dropped when even the upper bound is below the
 threshold; what remains forms candidate groups, in which cosines are computed
 again exactly, in double precision, from the original vectors. Codes travel
 between machines many times, vectors once.
@@ -46,6 +46,12 @@ def rotation(size: int) -> np.ndarray:
     return (q * np.sign(np.diag(r))).T
 
 
+@lru_cache(maxsize=4)
+def directions(size: int, number: int) -> np.ndarray:
+    """``number`` independent random directions, as columns: tables that share none miss a pair independently."""
+    return np.random.default_rng(number).standard_normal((size, number))
+
+
 def bucket_tables(rows: int, cosine: float) -> tuple[int, int]:
     """Signs per key and number of tables for ``rows`` vectors, by the miss probability at the threshold."""
     signs = max(4, math.ceil(math.log2(max(rows, 1) / BUCKET)))
@@ -64,12 +70,9 @@ def encode(vectors: np.ndarray, signs: int, tables: int) -> tuple[np.ndarray, ..
     scale = np.abs(units).max(1) / 127
     small = np.rint(units / scale[:, None]).astype(np.int8)
     error = np.linalg.norm(units - small * scale[:, None], axis=1)
-    random = np.random.default_rng(tables)
-    bits = turned.shape[1]
-    chosen = (random.permutation(bits)[:signs * tables] if signs * tables <= bits
-              else np.concatenate([random.permutation(bits)[:signs] for _ in range(tables)])).reshape(tables, signs)
     places = 1 << np.arange(signs, dtype=np.int64)
-    keys = (positive[:, chosen] * places).sum(2) + (np.arange(tables, dtype=np.int64) << signs)
+    keys = np.stack([(part > 0) @ places for part in np.split(units @ directions(size, signs * tables), tables, axis=1)], axis=1)
+    keys += np.arange(tables, dtype=np.int64) << signs
     return np.packbits(positive, axis=1), factor, small, scale, error, keys
 
 

@@ -94,6 +94,20 @@ def test_linked_vectors_equal_all_pairs(spark, monkeypatch, limits):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == {i: (degrees[i], want[i]) for i in want}
 
 
+def test_few_pairs_at_the_threshold_share_no_bucket():
+    draw = np.random.default_rng(8)
+    signs, tables = vector_links.bucket_tables(5_000_000, 0.95)
+    missed = 0
+    for _ in range(20):
+        a, b = draw.standard_normal((2, 2000, 64))
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        b -= (a * b).sum(1, keepdims=True) * a
+        b = 0.95 * a + (1 - 0.95**2) ** 0.5 * b / np.linalg.norm(b, axis=1, keepdims=True)
+        left, right = (vector_links.encode(x, signs, tables)[-1] for x in (a, b))
+        missed += (left != right).all(1).sum()
+    assert missed <= 5 * vector_links.MISS * 40_000
+
+
 def test_quality_measures_equal_a_plain_count(spark):
     repeated = "one two three four five six seven eight nine " * 4
     texts = [*ODD_TEXTS, repeated, "a b c d e f g h x a b c d e f g h", "l1\nl1\n\nl2 # $\nl1", prose(ENGLISH, 1)]
