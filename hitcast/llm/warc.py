@@ -25,7 +25,7 @@ from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition,
                                     IsNotNull, StringStartsWith, WriterCommitMessage)
 
@@ -338,12 +338,35 @@ def write_archives(pages: DataFrame, path: str, row_id: str = "page_id", url: st
     rows.write.format("warc").mode("append").save(path)
 
 
+def _base32(digest: Column) -> Column:
+    """A hexadecimal SHA-1 digest in base 32: every 5 of its digits are 4 characters."""
+    bits = F.concat(*(F.lpad(F.conv(F.substring(digest, at, 10), 16, 2), 40, "0") for at in range(1, 41, 10)))
+    fives = F.regexp_extract_all(bits, F.lit("[01]{5}"), F.lit(0))
+    signs = F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.array_join(F.transform(fives, lambda five: F.substring(signs, F.conv(five, 2, 10).cast("int") + 1, F.lit(1))), "")
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all pages to web archives and list what the archives hold, without reading a payload."""
+    """Write all pages to web archives and list what the archives hold."""
     path = run_dir(spark, "archives")
     write_archives(spark.read.parquet(table_path(tables_dir, "pages")), path)
-    found = read_archives(spark, path, "record_id string, record_type string, refers_to string, payload_digest string, "
-                                       "payload_length long")
+    return archive_contents(spark, path)
+
+
+def archive_contents(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of archives that :func:`write_archives` made, with the length and digest of its payload.
+
+    Those of responses are worked out from the payload itself. A revisit has
+    none, so its headers tell them.
+    """
+    columns = "record_id string, record_type string, refers_to string"
+    payload = F.col("payload")
+    responses = read_archives(spark, path, f"{columns}, payload binary").where("record_type = 'response'").select(
+        "record_id", "record_type", "refers_to", F.length(payload).cast("long").alias("payload_length"),
+        _base32(F.sha1(payload)).alias("payload_digest"))
+    revisits = read_archives(spark, path, f"{columns}, payload_length long, payload_digest string").where(
+        "record_type = 'revisit'").select("record_id", "record_type", "refers_to", "payload_length", "payload_digest")
+    found = responses.union(revisits)
     number = lambda column: F.regexp_extract(column, r"(-?\d+)>$", 1).cast("long")
     return found.select(number("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"),
                         F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type",

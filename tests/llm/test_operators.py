@@ -1,5 +1,8 @@
 """Each operator against a brute-force version, an exact round trip or held-out texts, on rows made up for the test."""
 
+import base64
+import gzip
+import hashlib
 import itertools
 import os
 import random
@@ -173,6 +176,25 @@ def test_archives_give_pages_back_and_filters_skip(spark, out_dir):
     assert kept.where("record_type = 'revisit'").count() == 2 and kept.where("target_uri like 'http://b%'").count() == 1
 
 
+def test_archive_contents_come_from_the_payloads(spark, out_dir):
+    pages = spark.createDataFrame([(1, "u", "<p>é</p>"), (2, "v", "<p>é</p>"), (3, "w", ""), (4, "x", "abc")], "page_id long, url string, html string")
+    path = os.path.join(out_dir, "archives")
+    warc.write_archives(pages, path)
+    damaged = os.path.join(out_dir, "damaged")
+    os.mkdir(damaged)
+    for name in os.listdir(path):
+        if name.endswith(".warc.gz"):  # payload deliberately corrupted for the test, headers as they were
+            with open(os.path.join(path, name), "rb") as f:
+                whole = gzip.decompress(f.read())
+            with open(os.path.join(damaged, name), "wb") as f:
+                f.writelines(warc.pack_member(b"WARC/1.1" + r.replace(b"\r\n\r\nabc", b"\r\n\r\nabX")) for r in whole.split(b"WARC/1.1")[1:])
+    got = {r["page_id"]: r for r in warc.archive_contents(spark, damaged).collect()}
+    digest = lambda text: base64.b32encode(hashlib.sha1(text.encode()).digest()).decode()
+    assert {i: (r["payload_bytes"], r["payload_digest"]) for i, r in got.items()} == {
+        i: (len(t.encode()), digest(t)) for i, t in {1: "<p>é</p>", 2: "<p>é</p>", 3: "", 4: "abX"}.items()}
+    assert (got[1]["record_type"], got[1]["refers_to"]) == ("revisit", 2)
+
+
 def test_url_rules_equal_trying_every_rule(spark):
     rules = url_rules.SITE_RULES + tuple(map(url_rules.word_rule, url_rules.BLOCKED_WORDS))
     draw = random.Random(2)
