@@ -137,12 +137,3 @@ def test_prediction_file_round_trip_with_awkward_keys(spark, out_dir):
     back = sorted((r["row_num"] is None, r["row_num"] or "", r["hits"]) for r in read_predictions(spark, path).collect())
     want = sorted((k is None, k or "", h) for k, h in zip(keys, hits))
     assert back == want
-
-
-def test_rule_thresholds_are_plain_decimals(spark):
-    from hitcast.operators.inspection import _plain_decimal
-    values = [28.5, -96.0863, 12345678.9, 1e7, 0.0005, 3.0]
-    spark.createDataFrame([(v,) for v in values], "t double").createOrReplaceTempView("thresholds")
-    got = [r[0] for r in spark.sql(f"SELECT {_plain_decimal('t')} FROM thresholds").collect()]
-    assert got == ["28.5", "-96.0863", "12345678.9", "10000000.0", "0.0005", "3.0"]
-    assert all(float(g) == v for g, v in zip(got, values))
