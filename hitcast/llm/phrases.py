@@ -47,8 +47,9 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(list(words.values()), pa.int64())], ["lang", "phrase", "a"])
 
 
-def _word_lists(texts: pa.Array) -> pa.Array:
-    return pa.array([_tokens(text.as_py() or b"") for text in texts], pa.list_(pa.binary()))
+def _word_lines(texts: pa.Array) -> pa.Array:
+    """The words of each text with one space between them, breaks being line feeds."""
+    return pa.array([b" ".join(_tokens(text.as_py() or b"")).replace(BREAK, b"\n") for text in texts], pa.binary())
 
 
 def frequent_phrases(documents: DataFrame, text: str = "text", language: str = "lang", least: int = 100,
@@ -71,9 +72,8 @@ def frequent_phrases(documents: DataFrame, text: str = "text", language: str = "
     counted.unpersist()
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = (texts.select("lang", arrow_udf(_word_lists, "array<binary>")("text").alias("words")).withColumn("row", number).repartition(partitions, "row")
-              .select("row", "lang", F.posexplode("words").alias("at", "word")).where(F.col("word") != F.lit(BREAK))
-              .select("row", "lang", "at", F.col("word").cast("string").alias("phrase")))
+    placed = (texts.select("lang", arrow_udf(_word_lines, "binary")("text").cast("string").alias("words")).withColumn("row", number).repartition(partitions, "row")
+              .select("row", "lang", F.posexplode(F.split("words", " ")).alias("at", "phrase")).where("phrase not in ('', '\n')"))
     relation = (placed.join(broadcast_if_small(frequent.select("id", "lang", "phrase")), ["lang", "phrase"])
                 .select("row", "at", "id").repartition(partitions, "row").sortWithinPartitions("row", "at"))
     found, stored, in_order = frequent.select("lang", "phrase", F.lit(1).alias("size"), "a"), [], Window.partitionBy("row").orderBy("at")
