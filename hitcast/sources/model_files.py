@@ -24,11 +24,8 @@ from hitcast.sources.model_store import ModelStore
 
 PIPELINE_CLASS = "org.apache.spark.ml.PipelineModel"
 ASSEMBLER_CLASS = "org.apache.spark.ml.feature.VectorAssembler"
-FAMILY_OF_CLASS = {
-    "org.apache.spark.ml.regression.LinearRegressionModel": "ridge",
-    "org.apache.spark.ml.regression.RandomForestRegressionModel": "forest",
-    "org.apache.spark.ml.regression.GBTRegressionModel": "boosted",
-}
+#: Folder beside a pipeline's own that names the model's family.
+FAMILY_FILE = "family"
 
 
 class PathExistsError(FileExistsError):
@@ -91,7 +88,8 @@ def export_model(store: ModelStore, model_id: int, path: str, overwrite: bool =
             raise PathExistsError(f"{path} already exists")
         # written beside it, then saved over it by Spark ML, which leaves nothing of the old model
         written = export_model(store, model_id, f"{path.rstrip('/')}-{uuid.uuid4().hex[:12]}", False, label, features_col)
-        return save_model(PipelineModel.load(written), path)
+        model, family = load_model(spark, written)
+        return save_model(model, path, family=family)
     cat = store.catalog.filter(F.col("model_id") == model_id).collect()
     if not cat:
         raise LookupError(f"model {model_id} is not in the catalog")
@@ -131,39 +129,40 @@ def export_model(store: ModelStore, model_id: int, path: str, overwrite: bool =
                                  {"inputCols": cols, "outputCol": features_col, "handleInvalid": "error"}),
                 f"{path}/stages/0_{asm_uid}/metadata")
     _write_json(spark, _metadata(spark, cls, uid, params, extra), f"{stage}/metadata")
+    _write_json(spark, {"family": family}, f"{path}/{FAMILY_FILE}")
     data.coalesce(1).write.mode("overwrite").parquet(f"{stage}/data")
     if family != "ridge":
         trees.coalesce(1).write.mode("overwrite").parquet(f"{stage}/treesMetadata")
     return path
 
 
-def read_stage_class(spark: SparkSession, path: str) -> str:
-    """Class name of the regressor saved at ``path`` (a pipeline or a bare model)."""
-    meta = json.loads(spark.read.text(f"{path}/metadata").first()[0])
-    if meta["class"] != PIPELINE_CLASS:
-        return meta["class"]
-    last = meta["paramMap"]["stageUids"][-1]
-    n = len(meta["paramMap"]["stageUids"]) - 1
-    stage = json.loads(spark.read.text(f"{path}/stages/{n}_{last}/metadata").first()[0])
-    return stage["class"]
-
-
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, str]:
-    """Load the pipeline at ``path`` and name its family from its metadata."""
-    cls = read_stage_class(spark, path)
+    """Load the pipeline at ``path`` and name its family.
+
+    The family is the one it was saved with. A model saved by other means is named
+    by its class, and a forest with the deep preset's trees and depth is a deep one.
+    """
     model = PipelineModel.load(path)
-    family = FAMILY_OF_CLASS.get(cls, cls)
-    if family == "forest" and model.stages[-1].getOrDefault("maxDepth") == PRESETS["deep_forest"]["maxDepth"]:
-        family = "deep_forest"
-    return model, family
+    if _exists(spark, f"{path}/{FAMILY_FILE}"):
+        return model, json.loads(spark.read.text(f"{path}/{FAMILY_FILE}").first()[0])["family"]
+    return model, _family_of(model)
+
+
+def _family_of(model: PipelineModel) -> str:
+    last, deep = model.stages[-1], PRESETS["deep_forest"]
+    family = {"LinearRegressionModel": "ridge", "GBTRegressionModel": "boosted"}.get(type(last).__name__, "forest")
+    if family == "forest" and (last.getOrDefault("maxDepth"), last.getNumTrees) == (deep["maxDepth"], deep["numTrees"]):
+        return "deep_forest"
+    return family
 
 
-def save_model(model: PipelineModel, path: str, overwrite: bool = True) -> str:
-    """Save a fitted pipeline; without ``overwrite`` an existing path raises."""
+def save_model(model: PipelineModel, path: str, overwrite: bool = True, family: str | None = None) -> str:
+    """Save a fitted pipeline with its family; without ``overwrite`` an existing path raises."""
     w = model.write()
     if overwrite:
         w = w.overwrite()
     w.save(path)
+    _write_json(SparkSession.active(), {"family": family or _family_of(model)}, f"{path}/{FAMILY_FILE}")
     return path
 
 
