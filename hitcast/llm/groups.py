@@ -15,6 +15,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
+from hitcast.session import shared_dir
+
 #: Rows of (long, long) up to which a table is broadcast; about 30 MB in a task.
 BROADCAST_ROWS = 1_000_000
 
@@ -22,12 +24,12 @@ BROADCAST_ROWS = 1_000_000
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """``rows`` written to the session's checkpoint folder and read back.
 
-    The folder is the one that ``spark.checkpoint.dir`` names. A session without
-    it gets a folder beside its tables: the warehouse is shared like it.
+    The folder is the one that ``spark.checkpoint.dir`` names; a session without it
+    is told to set it, as only the caller knows what storage the cluster shares.
     """
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(rows.sparkSession.conf.get("spark.sql.warehouse.dir") + "/_checkpoints")
+        context.setCheckpointDir(shared_dir(rows.sparkSession))
     return rows.checkpoint()
 
 
@@ -81,9 +83,9 @@ def comparison_tasks(rows: DataFrame, group: str, row_id: str, weight: str, limi
     totals = cut_lineage(rows.groupBy(F.col(group).alias("unit")).agg(F.sum(weight).alias("total")))
     units = int((totals.agg(F.sum("total")).first()[0] or 0) // limit) + 1
     # at most total / limit groups are over the limit, whatever the data hold
-    large = totals.where(F.col("total") > limit).select(
-        F.col("unit").alias("_group"), F.ceil(2 * F.col("total") / limit).cast("int").alias("_parts"))
-    dealt = (rows.join(F.broadcast(large), F.col(group) == F.col("_group"), "left")
+    large = cut_lineage(totals.where(F.col("total") > limit).select(
+        F.col("unit").alias("_group"), F.ceil(2 * F.col("total") / limit).cast("int").alias("_parts")))
+    dealt = (rows.join(broadcast_if_small(large), F.col(group) == F.col("_group"), "left")
              .withColumn("part", F.coalesce(F.pmod(F.xxhash64(row_id), "_parts").cast("int"), F.lit(0)))
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_parts") - 1, F.lit(0))))))
     return dealt.select(

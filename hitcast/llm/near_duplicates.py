@@ -6,8 +6,11 @@ keeps its minimum; an empty bin borrows from a bin chosen by a hash of its own
 number and the attempt ("optimal densification"). Signatures are cut into bands;
 documents with an equal band meet in a bucket, and each bucket adds only the
 edges of a star around its first document, however many it holds. Components of
-these edges are the candidate groups; inside them every pair is decided on the
-full shingle sets, so a star never costs a link.
+these edges are the candidate groups, and links are decided on full shingle sets.
+A group that fits into one task is compared whole. In a larger one, perhaps a chain
+of weak matches, each document is first compared with the centre of one star; what
+is left are pairs that share a bucket and are not joined yet, so a star never costs
+a link and the work follows the buckets, not the group.
 """
 
 from __future__ import annotations
@@ -110,28 +113,57 @@ def _sketch(n_bands: int):
 
 
 def _compare_sets(percent: int):
-    """Star edges between the documents of a task whose sets overlap by ``percent`` of their union or more."""
+    """Star edges between the documents of a task whose sets overlap by ``percent`` of their union or more.
+
+    Pairs of one ``joined`` group, and those that differ too much in size, are skipped.
+    """
 
     def compare(task: pd.DataFrame) -> pd.DataFrame:
         task = task.sort_values("id", ignore_index=True)
-        sets = [shingle_set(text) for text in task["text"]]
+        sets = {i: shingle_set(text) for i, text in zip(task["id"], task["text"])}
+        sets = [sets[i] for i in task["id"]]
         sizes = np.array([len(s) for s in sets], np.float32)
-        labels = np.arange(len(task))
-        for left, right in sides(task["component"].to_numpy(), task["part"].to_numpy(), task["low"][0], task["high"][0]):
+        _, first, group = np.unique(task["joined"].to_numpy(), return_index=True, return_inverse=True)
+        labels = first[group]
+        for left, right in sides(pd.factorize(task["meeting"])[0], task["part"].to_numpy(), task["low"][0], task["high"][0]):
             both = np.union1d(left, right)
             counts = _overlaps([sets[i] for i in both])
             place = np.zeros(len(task), np.int64)
             place[both] = np.arange(len(both))
 
             def alike(rows: np.ndarray) -> np.ndarray:
-                shared = counts(place[rows], place[right])
-                union = sizes[rows][:, None] + sizes[right] - shared
-                return (100 * shared >= percent * union) & (rows[:, None] != right)
-
-            link_rows(left, right, labels, alike)
+                near = np.zeros((len(rows), len(right)), bool)
+                fits = (100 * sizes[right] >= percent * sizes[rows].min()) & (percent * sizes[right] <= 100 * sizes[rows].max())
+                if len(np.unique(labels[rows])) == 1:
+                    fits &= labels[right] != labels[rows[0]]
+                if len(others := np.flatnonzero(fits)):
+                    shared = counts(place[rows], place[right[others]])
+                    union = sizes[rows][:, None] + sizes[right[others]] - shared
+                    near[:, others] = (100 * shared >= percent * union) & (rows[:, None] != right[others])
+                return near
+
+            link_rows(left[np.argsort(sizes[left], kind="stable")], right, labels, alike)
         ids = task["id"].to_numpy()
-        moved = labels != np.arange(len(task))
-        return pd.DataFrame({"a": ids[moved], "b": ids[labels[moved]]})
+        edges = pd.DataFrame({"a": ids, "b": ids[labels]})
+        return edges[edges["a"] != edges["b"]].drop_duplicates()
+
+    return compare
+
+
+def _compare_with_centre(percent: int):
+    """Edges between a star's centre and those of its documents that are linked with it."""
+
+    def compare(star: pd.DataFrame) -> pd.DataFrame:
+        centre = star["centre"][0]
+        core = shingle_set(star["text"][star["id"] == centre].iloc[0])
+        linked = []
+        for row_id, text in zip(star["id"], star["text"]):
+            if row_id != centre:
+                shingles = shingle_set(text)
+                shared = len(np.intersect1d(core, shingles, assume_unique=True))
+                if 100 * shared >= percent * (len(core) + len(shingles) - shared):
+                    linked.append(row_id)
+        return pd.DataFrame({"a": np.array(linked, np.int64), "b": np.full(len(linked), centre, np.int64)})
 
     return compare
 
@@ -167,6 +199,29 @@ def _overlaps(sets: list[np.ndarray]):
     return counts
 
 
+def _linked_sets(documents: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Edges that join all linked documents among ``rows`` of one ``meeting``, other than those ``joined`` before."""
+    tasks = comparison_tasks(rows, "meeting", "id", "n_shingles", TASK_SHINGLES).drop("n_shingles")
+    return (documents.join(broadcast_if_small(cut_lineage(tasks)), "id").groupBy("unit", "low", "high")
+            .applyInPandas(_compare_sets(percent), "a long, b long"))
+
+
+def _linked_in_large(documents: DataFrame, stars: DataFrame, large: DataFrame, percent: int) -> DataFrame:
+    """The same for candidate groups too large for one task: first one centre each, then what still shares a bucket."""
+    met = cut_lineage(stars.join(large.select(F.col("id").alias("first"), "n_shingles"), "first"))
+    nearest = met.where("first > centre").groupBy(F.col("first").alias("id")).agg(F.min("centre").alias("centre"), F.first("n_shingles").alias("n_shingles"))
+    parts = nearest.groupBy("centre").agg(F.ceil(F.sum("n_shingles") / TASK_SHINGLES).alias("parts"))
+    members = nearest.join(parts, "centre").select("id", "centre", F.pmod(F.xxhash64("id"), "parts").alias("slice"))
+    cores = parts.select(F.col("centre").alias("id"), "centre", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("slice"))
+    sure = cut_lineage(documents.join(broadcast_if_small(cut_lineage(members.union(cores))), "id").groupBy("centre", "slice")
+                       .applyInPandas(_compare_with_centre(percent), "a long, b long"))
+    rows = met.join(connected_components(sure).withColumnRenamed("id", "first"), "first", "left").select(
+        F.col("first").alias("id"), "n_shingles", F.col("bucket").alias("meeting"), F.coalesce("component", "first").alias("joined"))
+    rows = cut_lineage(rows)
+    open_buckets = rows.groupBy("meeting").agg(F.min("joined").alias("low"), F.max("joined").alias("high")).where("low < high").select("meeting")
+    return sure.union(_linked_sets(documents, rows.join(open_buckets, "meeting"), percent))
+
+
 def duplicate_groups(documents: DataFrame, row_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """``row_id, n_shingles, component_id, kept`` for every row of ``documents``.
 
@@ -185,11 +240,15 @@ def duplicate_groups(documents: DataFrame, row_id: str = "doc_id", text: str = "
     distinct = cut_lineage(distinct)
     bands = distinct.select("first", F.explode("bands").alias("bucket"))
     centres = bands.groupBy("bucket").agg(F.min("first").alias("centre"), F.max("first").alias("last")).where("centre < last")
-    candidates = connected_components(bands.join(centres, "bucket").where("first > centre").select("first", "centre"))
+    stars = cut_lineage(bands.join(centres, "bucket").select("first", "centre", "bucket"))
+    candidates = connected_components(stars.where("first > centre").select("first", "centre"))
     candidates = cut_lineage(candidates.join(distinct.select(F.col("first").alias("id"), "n_shingles"), "id"))
-    tasks = comparison_tasks(candidates, "component", "id", "n_shingles", TASK_SHINGLES)
-    links = (documents.join(broadcast_if_small(cut_lineage(tasks.drop("n_shingles"))), "id")
-             .groupBy("unit", "low", "high").applyInPandas(_compare_sets(percent), "a long, b long"))
+    sizes = candidates.groupBy("component").agg(F.sum("n_shingles").alias("total"))
+    large = cut_lineage(candidates.join(sizes.where(F.col("total") > TASK_SHINGLES), "component", "left_semi"))
+    whole = candidates.join(large, "id", "left_anti").select("id", "n_shingles", F.col("component").alias("meeting"), F.col("id").alias("joined"))
+    links = _linked_sets(documents, whole, percent)
+    if not large.isEmpty():
+        links = links.union(_linked_in_large(documents, stars, large, percent))
     linked = connected_components(links)
     groups = (distinct.join(linked, distinct["first"] == linked["id"], "left")
               .select("set_id", F.coalesce("component", "first").alias("component_id")))
