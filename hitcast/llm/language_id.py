@@ -13,7 +13,6 @@ and coding a text is a lookup per byte.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 import pandas as pd
@@ -33,13 +32,12 @@ UNKNOWN = "und"
 #: A text may cost so many times the bits per byte of a typical text in its language, and so many bits besides.
 WIDTH, FREE_BITS = 2.2, 128
 
-_LETTER = re.compile(r"[^\W\d_]")
 _FOLD = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 
 
 def folded(text: str | None) -> bytes:
     """Lower-case text with one space for each run of ASCII that isn't letters; empty if it has no letters."""
-    if not text or not _LETTER.search(text):
+    if not text or not any(map(str.isalpha, text)):
         return b""
     return b" ".join(text.lower().encode().translate(_FOLD).split())
 

@@ -34,7 +34,7 @@ class Limits:
     """What one sequence can hold."""
 
     tokens: int = 2048
-    segments: int = 128
+    segments: int = 2048
     loss_tokens: int = 2048
 
 
@@ -176,7 +176,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, limits: Limits = Limits
                 coded = zip(part["id"].to_pylist(), encoder.encode(part["text"].to_pylist()), part["prompt"].to_pylist())
                 coded = [row for row in coded if row[1]]
                 waiting.add([row[:2] for row in coded], [row[2] for row in coded])
-                while len(waiting.rows) > WINDOW:
+                # very short documents wait until they fill a sequence
+                while len(waiting.rows) > WINDOW and (waiting.size - waiting.start).sum() >= limits.tokens:
                     close()
                 if done:
                     yield packed()

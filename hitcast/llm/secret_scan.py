@@ -9,7 +9,8 @@ algorithm. It learns from a sample of the same texts, in which strings found by
 the patterns are the secrets and others are not, unless they are assigned to the
 name of a secret; those are left out. Texts with and
 without such secrets are sampled apart, so rare secrets are learned from too.
-Made-up lines add assignments under names that no pattern knows.
+Made-up lines add assignments under names that no pattern knows, and ordinary words
+that follow such names in prose ("the key: understanding").
 """
 
 from __future__ import annotations
@@ -72,6 +73,12 @@ def _named(text: str, at: int) -> str:
     return f"{'secret' if _SECRET_WORDS.search(before[1]) else 'other'} {':' in between or '=' in between}"
 
 
+def _shape(token: str) -> str:
+    """Whether a token is written like a word: small letters, a capital first, or capitals only."""
+    small, large = token[1:].islower(), token.isupper()
+    return "other" if not token.isalpha() or not (small or large) else "capitals" if large else "capital" if token[0].isupper() else "small"
+
+
 def strings(text: str) -> Iterator[tuple[list[tuple[int, int]], list[list[str]]]]:
     """The places of each string's tokens, and the features of each token."""
     found = [m.span() for m in _STRING.finditer(text)]
@@ -93,7 +100,7 @@ def strings(text: str) -> Iterator[tuple[list[tuple[int, int]], list[list[str]]]
             turns = sum(a.isdigit() != b.isdigit() for a, b in zip(own, own[1:]))
             spread = -sum(n / size * math.log2(n / size) for n in Counter(own).values())
             features.append([*around, f"size:{size.bit_length()}", f"digits:{4 * digits // size}", f"upper:{4 * upper // size}",
-                             f"turns:{turns.bit_length()}", f"spread:{int(spread)}", f"place:{min(i, 2)}",
+                             f"shape:{_shape(own)}", f"turns:{turns.bit_length()}", f"spread:{int(spread)}", f"place:{min(i, 2)}",
                              f"name:{_named(text, token.start())}", f"long:{size >= 8}", f"hex:{set(own.lower()) <= set('0123456789abcdef')}",
                              f"sign:{text[token.start() - 1:token.start()] if i else ''}"])
         yield [t.span() for t in tokens], features
@@ -210,13 +217,17 @@ def made_lines() -> Iterator[tuple[list[list[str]], list[int]]]:
     value = lambda signs, least, most: "".join(draw.choice(signs) for _ in range(draw.randint(least, most)))
     for _ in range(MADE_LINES):
         name = draw.choice(("pwd", "auth", "credential", "credentials", "passphrase", "passcode", "private_key", "key", "bearer", "db_pwd"))
-        own = value(draw.choice((letters, string.ascii_letters, plain + string.digits)), 8, 24)
+        own = value(draw.choice((letters, string.ascii_letters, plain + string.digits)), 7, 23) + draw.choice(string.digits + "QXZ")
         quote, tail = draw.choice(("", "", '"', "'")), draw.choice(("", *(sign + value(plain, 2, 9) for sign in " \n,;")))
         head = f"{draw.choice(('', value(plain, 2, 9) + ' '))}{name}"
         text = f"{head}{draw.choice((': ', ':', ' = ', '='))}{quote}{own}{quote}{tail}"
         start = len(head) - len(name)
         span = [("", start, text.index(own, len(head)) + len(own))]
         yield from ((features, known_tags(places, span)) for places, features in strings(text))
+        words = [draw.choice((str, str, str.capitalize, str.upper))(value(plain, 3, 14)) for _ in range(draw.randint(1, 4))] + [value(plain, 8, 14)]
+        draw.shuffle(words)
+        prose = f"{head}{draw.choice((': ', ': ', ' = ', ' - '))}{draw.choice((' ', ' ', '-')).join(words)}{tail}"
+        yield from ((features, [OUTSIDE] * len(places)) for places, features in strings(prose))
         other = draw.choice((value(plain, 8, 14), f"{value(plain, 3, 8)}-{value(string.digits, 2, 6)}", value(string.digits, 8, 12)))
         text = draw.choice((f"{head} {other}{tail}", f"{value(plain, 3, 9)}: {other} {name}", f"{name}. {value(plain, 2, 9)} = {other}{tail}"))
         yield from ((features, [OUTSIDE] * len(places)) for places, features in strings(text))
