@@ -54,6 +54,8 @@ _NAMED = re.compile(_NAME + r"""[^A-Za-z0-9]{1,8}(?<![+/_.~-])([A-Za-z0-9][A-Za-
 _PARTS = ("pass", "pwd", "secret", "token", "key", "auth", "bearer", "credential", "private")
 _TOKEN = re.compile(r"[A-Za-z0-9]+")
 _WORD_BEFORE = re.compile(r"([A-Za-z_]+)[^A-Za-z_]*$")
+#: What follows a word in prose.
+_GOES_ON = re.compile(r"[ ,;-]+[A-Za-z]")
 _SECRET_WORDS = re.compile(_NAME, re.I)
 OUTSIDE, BEGIN, INSIDE = range(3)
 
@@ -93,6 +95,7 @@ def strings(text: str) -> Iterator[tuple[list[tuple[int, int]], list[list[str]]]
         tokens = list(_TOKEN.finditer(text, start, end))
         around = [*file, f"word:{_named(text, start)}", f"before:{text[max(0, start - 1):start]}", f"after:{text[end:end + 1]}",
                   f"tokens:{min(len(tokens), 6)}"]
+        goes_on = text[max(0, start - 1):start] not in ("'", '"') and bool(_GOES_ON.match(text, end))
         features = []
         for i, token in enumerate(tokens):
             own, size = token[0], len(token[0])
@@ -100,7 +103,7 @@ def strings(text: str) -> Iterator[tuple[list[tuple[int, int]], list[list[str]]]
             turns = sum(a.isdigit() != b.isdigit() for a, b in zip(own, own[1:]))
             spread = -sum(n / size * math.log2(n / size) for n in Counter(own).values())
             features.append([*around, f"size:{size.bit_length()}", f"digits:{4 * digits // size}", f"upper:{4 * upper // size}",
-                             f"shape:{_shape(own)}", f"turns:{turns.bit_length()}", f"spread:{int(spread)}", f"place:{min(i, 2)}",
+                             f"shape:{_shape(own)} {goes_on}", f"turns:{turns.bit_length()}", f"spread:{int(spread)}", f"place:{min(i, 2)}",
                              f"name:{_named(text, token.start())}", f"long:{size >= 8}", f"hex:{set(own.lower()) <= set('0123456789abcdef')}",
                              f"sign:{text[token.start() - 1:token.start()] if i else ''}"])
         yield [t.span() for t in tokens], features
@@ -219,6 +222,9 @@ def made_lines() -> Iterator[tuple[list[list[str]], list[int]]]:
         name = draw.choice(("pwd", "auth", "credential", "credentials", "passphrase", "passcode", "private_key", "key", "bearer", "db_pwd"))
         own = value(draw.choice((letters, string.ascii_letters, plain + string.digits)), 7, 23) + draw.choice(string.digits + "QXZ")
         quote, tail = draw.choice(("", "", '"', "'")), draw.choice(("", *(sign + value(plain, 2, 9) for sign in " \n,;")))
+        if draw.random() < 0.3:  # a word may be a password, too, if it stands in quotes or alone
+            own = draw.choice((str, str.capitalize))(value(plain, 8, 14))
+            quote, tail = draw.choice((("", ""), ("'", tail), ('"', tail)))
         head = f"{draw.choice(('', value(plain, 2, 9) + ' '))}{name}"
         text = f"{head}{draw.choice((': ', ':', ' = ', '='))}{quote}{own}{quote}{tail}"
         start = len(head) - len(name)
