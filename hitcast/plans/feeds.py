@@ -7,10 +7,12 @@ job wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitcast.functions.columns import scorable
+from hitcast.functions.columns import scorable, utc_date
 from hitcast.functions.models import ridge_prediction
 from hitcast.schema import KEY, OUT_KEY, OUT_VALUE, RECEIVED, START
 from hitcast.session import run_dir, table_path
@@ -56,3 +58,21 @@ def upsert_predictions(spark: SparkSession, tables_dir: str, out_dir: str | None
     table.merge(rows, batch)
     table.merge(rows, batch)
     return table.read().select(OUT_KEY, OUT_VALUE, RECEIVED, "versions")
+
+
+def prediction_changes_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge each UTC day's arrivals into the stored predictions and list the predictions that are new or changed.
+
+    Days are merged in order. After a stop, a rerun with the same ``out_dir`` skips
+    the days that are done and returns the same changes.
+    """
+    out = out_dir or run_dir(spark, "prediction_changes")
+    arrived = utc_date(RECEIVED)
+    rows = (raw_session_table(spark, tables_dir, "score").filter(scorable() & F.col(KEY).isNotNull())
+            .select(F.col(KEY).alias(OUT_KEY), F.exp(ridge_prediction(current_ridge(spark, tables_dir))).alias(OUT_VALUE), RECEIVED, START))
+    table, changes = PredictionTable(spark, f"{out}/predictions"), []
+    for day in sorted(r[0] for r in rows.select(arrived).distinct().collect()):
+        table.merge(rows.where(arrived == F.lit(day)), day.isoformat())
+        changes.append(table.changes(day.isoformat()).select(F.lit(day).alias("day"), OUT_KEY, f"old_{OUT_VALUE}", OUT_VALUE))
+    return reduce(DataFrame.unionByName, changes) if changes else spark.createDataFrame(
+        [], f"day date, {OUT_KEY} string, old_{OUT_VALUE} double, {OUT_VALUE} double")

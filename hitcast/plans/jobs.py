@@ -8,6 +8,7 @@ caller names one. Returned DataFrames describe what the job produced.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from hitcast.operators.predict import pipeline_for, pred_col, with_predictions
 from hitcast.operators.quality import quarantine, usable_rows, write_quarantine
 from hitcast.operators.ridge import fit_ridge_pipeline, linear_part, moments, solve
 from hitcast.operators.scoring import to_hits
-from hitcast.operators.training import fit_trees, tree_shapes
-from hitcast.schema import DEFAULT_SEED, FEATURES, KEY, LABEL
+from hitcast.operators.training import fit_prepared, fit_trees, prepare, tree_shapes
+from hitcast.schema import DEFAULT_SEED, FAMILIES, FEATURES, KEY, LABEL
 from hitcast.session import run_dir, shared_dir
 from hitcast.sources.model_files import (SavedTrees, check_free, ensemble_tables, export_model, holds_model, load_model,
                                          native_predictions, save_model)
@@ -318,3 +319,27 @@ def ridge_regularization_path(spark: SparkSession, tables_dir: str, reg_params=R
                              F.col(f"r{i}").alias("rmse")) for i, (lam, fm) in enumerate(fits)])
     return wide.select(F.inline(per))
 
+
+
+def train_validate_predict_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, train_path: str | None = None,
+                               validate_path: str | None = None, score_path: str | None = None) -> DataFrame:
+    """Fit each preset on one table, then validate and predict with what was saved, known by its path alone.
+
+    The paths may name other tables, as files or folders. Models are saved to
+    ``<preset>/model`` and predictions written to ``<preset>/predictions`` in
+    ``out_dir``, replacing what is there.
+    """
+    out = out_dir or run_dir(spark, "train_validate_predict")
+    train = _usable(spark, tables_dir, "train", f"{out}/quarantine/train", train_path).select(*FEATURES, LABEL)
+    validate = _usable(spark, tables_dir, "validate", f"{out}/quarantine/validate", validate_path)
+    score = _usable(spark, tables_dir, "score", f"{out}/quarantine/score", score_path)
+    prepared, reports = prepare(train).persist(StorageLevel.MEMORY_AND_DISK), []
+    for preset in FAMILIES:
+        path = f"{out}/{preset}"
+        save_model(fit_ridge_pipeline(train) if preset == "ridge" else fit_prepared(prepared, preset), f"{path}/model", family=preset)
+        saved, _ = load_model(spark, f"{path}/model")
+        rows, error = native_predictions(saved, validate, "p").agg(F.count("*"), F.sqrt(F.avg(squared_error("p")))).first()
+        write_predictions(to_hits(native_predictions(saved, score, "p"), KEY, "p"), f"{path}/predictions")
+        reports.append((preset, prepared.count(), rows, error, read_predictions(spark, f"{path}/predictions").count()))
+    prepared.unpersist()
+    return spark.createDataFrame(reports, "preset string, train_rows bigint, validate_rows bigint, rmse double, predicted_rows bigint")

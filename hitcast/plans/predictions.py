@@ -9,12 +9,16 @@ shuffle, after map-side partial aggregation.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
-from hitcast.functions.columns import scorable, usable, utc_date
+from hitcast.functions.columns import feature_array, scorable, usable, utc_date
 from hitcast.functions.models import ridge_prediction, ridge_terms
+from hitcast.operators.contributions import Explainer
 from hitcast.operators.predict import long_predictions, pipeline_for, with_predictions
 from hitcast.operators.quality import usable_rows, write_quarantine
 from hitcast.operators.ridge import fit_ridge
@@ -204,3 +208,23 @@ def write_predictions_query(spark: SparkSession, tables_dir: str, out_dir: str |
     write_predictions(preds, path)
     return read_predictions(spark, path)
 
+
+
+def tree_contributions(spark: SparkSession, tables_dir: str, path: str = "models/forest") -> DataFrame:
+    """How much each feature raises or lowers the stored tree model's log-scale prediction, for every usable scoring session.
+
+    A row's contributions and the model's mean prediction over its training weights
+    add up to its prediction. Features the model never splits on contribute 0.
+    """
+    models = store(spark, tables_dir)
+    model = models.ensemble(models.load(path).model_id)
+    explainer = spark.sparkContext.broadcast(Explainer(model))
+    rows = with_file_position(raw_session_table(spark, tables_dir, "score")).filter(scorable())
+
+    def explain(vectors: pa.Array) -> pa.Array:
+        values = np.asarray(vectors.flatten(), float).reshape(len(vectors), -1)
+        return pa.array(list(explainer.value.explain(values)), pa.list_(pa.float64()))
+
+    parts = arrow_udf(explain, "array<double>")(feature_array(model.feature_cols))
+    explained = rows.select("row_id", KEY, F.posexplode(parts).alias("feature_index", "contribution"))
+    return explained.select("row_id", KEY, "feature_index", F.get(F.array(*map(F.lit, model.feature_cols)), "feature_index").alias("feature"), "contribution")
