@@ -5,10 +5,11 @@ keeps only their signs, with a correction factor: the inner product of the unit
 vector and its own sign vector. With the factor, signs of one vector and the
 small-integer form of another give an unbiased estimate of their cosine and a
 bound on its error. Signs in other random directions, used once each, serve as
-bucket keys, so that estimates are made only inside buckets. A pair is dropped when even the upper bound is below the
-threshold; what remains forms candidate groups, in which cosines are computed
-again exactly, in double precision, from the original vectors. Codes travel
-between machines many times, vectors once.
+bucket keys, so that estimates are made only inside buckets. A pair is dropped when
+even the upper bound is below the threshold; for what remains, cosines are computed
+again exactly, in double precision, from the original vectors. Codes travel between
+machines once per bucket table; vectors once, or as often as they found a match if
+they belong to a long chain of weak matches.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from hitcast.llm.groups import comparison_tasks, connected_components, cut_lineage, link_rows, sides
+from hitcast.llm.groups import broadcast_if_small, comparison_tasks, connected_components, cut_lineage, link_rows, sides
 from hitcast.session import table_path
 
 #: Signs kept of each vector, at least.
@@ -33,7 +34,7 @@ DEVIATIONS = 4.0
 #: Chance of missing a pair that lies exactly at the threshold, over all bucket tables.
 MISS = 1e-4
 #: Distinct vectors of a bucket, on average over unrelated ones.
-BUCKET = 128
+BUCKET = 1024
 #: Codes, and floats of original vectors, compared in one task.
 TASK_CODES, TASK_FLOATS = 32_768, 400_000
 
@@ -103,11 +104,10 @@ def upper_bounds(signs: np.ndarray, factor: np.ndarray, values: np.ndarray, erro
 
 
 def _propose(cosine: float):
-    """Edges between codes of a task that may lie at ``cosine`` or above."""
+    """Per bucket of a task, the codes that may lie at ``cosine`` or above of another one, each with one of its group."""
 
     def propose(task: pd.DataFrame) -> pd.DataFrame:
         task = task.sort_values("id", ignore_index=True)
-        ids, labels = np.unique(task["id"].to_numpy(), return_inverse=True)
         first = np.arange(len(task))
         for left, right in sides(task["bucket"].to_numpy(), task["part"].to_numpy(), task["low"][0], task["high"][0]):
             both = np.union1d(left, right)
@@ -126,41 +126,89 @@ def _propose(cosine: float):
                 return near & (rows[:, None] != right)
 
             link_rows(left, right, first, alike)
-        moved = first != np.arange(len(task))
-        return pd.DataFrame({"a": ids[labels[moved]], "b": ids[labels[first[moved]]]}).drop_duplicates()
+        grouped = np.bincount(first, minlength=len(task))[first] > 1
+        found = task.loc[grouped, ["id", "number", "bucket"]]
+        return found.assign(low_id=task["id"].to_numpy()[first[grouped]])
 
     return propose
 
 
+def _met_before(mine: np.ndarray, others: np.ndarray, number: int) -> np.ndarray:
+    """Which rows share a bucket in a table before ``number``. Both sides have a column per table, -1 for no bucket."""
+    met = np.zeros((len(mine), len(others)), bool)
+    for table in range(number):
+        met |= (mine[:, table, None] == others[:, table]) & (mine[:, table, None] >= 0)
+    return met
+
+
 def _confirm(cosine: float):
-    """Per vector of a task: how many it is linked with, and one smaller vector of its group."""
+    """Per vector of a task: how many it is linked with, and one vector of its group.
+
+    Where vectors meet in several buckets (``met`` holds them), a pair counts in the first.
+    """
 
     def confirm(task: pd.DataFrame) -> pd.DataFrame:
         task = task.sort_values("id", ignore_index=True)
         ids, copies = task["id"].to_numpy(), task["copies"].to_numpy()
         labels, links = np.arange(len(task)), np.zeros(len(task), np.int64)
         low, high = task["low"][0], task["high"][0]
-        for left, right in sides(task["component"].to_numpy(), task["part"].to_numpy(), low, high):
+        for left, right in sides(task["meeting"].to_numpy(), task["part"].to_numpy(), low, high):
             both = np.union1d(left, right)
             units = np.stack(task["vector"].iloc[both]).astype(np.float64)
             units /= np.abs(units).max(1, keepdims=True)
             units /= np.linalg.norm(units, axis=1, keepdims=True)
             place = np.zeros(len(task), np.int64)
             place[both] = np.arange(len(both))
+            met = np.stack(task["met"].iloc[both]) if "met" in task else None
 
             def alike(rows: np.ndarray) -> np.ndarray:
                 near = (units[place[rows]] @ units[place[right]].T >= cosine) & (rows[:, None] != right)
+                if met is not None and len(some := np.flatnonzero(near.any(1))):
+                    near[some] &= ~_met_before(met[place[rows[some]]], met[place[right]], task["number"][right[0]])
                 links[rows] += near @ copies[right]
                 if low != high:
                     links[right] += copies[rows] @ near
                 return near
 
             link_rows(left, right, labels, alike)
-        return pd.DataFrame({"id": ids, "links": links, "low_id": ids[labels]})
+        linked = links > 0
+        return pd.DataFrame({"id": ids[linked], "links": links[linked], "low_id": ids[labels[linked]]})
 
     return confirm
 
 
+def _confirmed(distinct: DataFrame, met: DataFrame, tables: int, cosine: float) -> DataFrame:
+    """``id, links, low_id`` from exact cosines of all pairs that the bounds let through.
+
+    A candidate group is compared whole if it fits into one task, or if that is less
+    work than comparing it bucket by bucket, as for a dense group. A long chain of weak
+    matches is compared only within the buckets in which the bounds found matches.
+    """
+    met = cut_lineage(met)
+    rows = cut_lineage(connected_components(met.select("id", "low_id"))
+                       .join(distinct.select("id", F.size("vector").alias("weight")), "id"))
+    buckets = cut_lineage(met.select("id", "number", "bucket").distinct().join(rows, "id"))
+    square = F.pow(F.sum("weight").cast("double"), 2)
+    apart = (buckets.groupBy("component", "bucket").agg(square.alias("work")).groupBy("component").agg(F.sum("work").alias("apart")))
+    whole = rows.groupBy("component").agg(F.sum("weight").alias("total"), square.alias("whole"))
+    chains = cut_lineage(whole.where(F.col("total") > TASK_FLOATS).join(apart, "component").where("apart < whole").select("component"))
+
+    def compare(members: DataFrame, meeting: str) -> DataFrame:
+        tasks = comparison_tasks(members.withColumn("meeting", F.col(meeting)), "meeting", "id", "weight", TASK_FLOATS)
+        return (tasks.drop("component", "bucket", "weight").join(distinct, "id").groupBy("unit", "low", "high")
+                .applyInPandas(_confirm(cosine), "id long, links long, low_id long"))
+
+    if chains.isEmpty():
+        return compare(rows, "component")
+    few = broadcast_if_small(chains)
+    chained = buckets.join(few, "component", "left_semi")
+    held = F.map_from_entries(F.collect_list(F.struct("number", "bucket")))
+    places = chained.groupBy("id").agg(held.alias("held")).select("id", F.transform(
+        F.sequence(F.lit(0), F.lit(tables - 1)), lambda table: F.coalesce(F.element_at("held", table), F.lit(-1))).alias("met"))
+    return (compare(rows.join(few, "component", "left_anti"), "component")
+            .union(compare(cut_lineage(chained.join(places, "id")), "bucket")))
+
+
 def linked_vectors(vectors: DataFrame, row_id: str = "vec_id", vector: str = "embedding", cosine: float = 0.95) -> DataFrame:
     """``row_id, n_links, component_id, kept`` for every row of ``vectors``.
 
@@ -181,14 +229,11 @@ def linked_vectors(vectors: DataFrame, row_id: str = "vec_id", vector: str = "em
     signs, tables = bucket_tables(distinct.count(), cosine)
     coded = arrow_udf(_codes(signs, tables), "struct<signs: binary, factor: double, small: binary, scale: double, "
                                              "error: double, keys: array<bigint>>")
-    buckets = (distinct.select("id", coded("vector").alias("code")).select("id", "code.*")
-               .withColumn("bucket", F.explode("keys")).drop("keys").withColumn("weight", F.lit(1)))
-    proposed = (comparison_tasks(cut_lineage(buckets), "bucket", "id", "weight", TASK_CODES)
-                .groupBy("unit", "low", "high").applyInPandas(_propose(cosine), "a long, b long"))
-    candidates = distinct.join(connected_components(proposed), "id").withColumn("weight", F.size("vector"))
-    confirmed = cut_lineage(comparison_tasks(candidates, "component", "id", "weight", TASK_FLOATS)
-                            .groupBy("unit", "low", "high")
-                            .applyInPandas(_confirm(cosine), "id long, links long, low_id long"))
+    codes = cut_lineage(distinct.select("id", coded("vector").alias("code")).select("id", "code.*"))
+    buckets = codes.select("*", F.posexplode("keys").alias("number", "bucket")).drop("keys").withColumn("weight", F.lit(1))
+    met = (comparison_tasks(buckets, "bucket", "id", "weight", TASK_CODES).drop("weight").groupBy("unit", "low", "high")
+           .applyInPandas(_propose(cosine), "id long, number int, bucket long, low_id long"))
+    confirmed = cut_lineage(_confirmed(distinct, met, tables, cosine))
     links = confirmed.groupBy("id").agg(F.sum("links").alias("links"))
     groups = (distinct.join(links, "id", "left").join(connected_components(confirmed.select("id", "low_id")), "id", "left")
               .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hitcast.llm import (language_id, near_duplicates, packing, quality_rules, secret_scan, segmentation, token_counts,
                          url_rules, vector_links, warc)
-from hitcast.llm.groups import connected_components
+from hitcast.llm.groups import comparison_tasks, connected_components
 from hitcast.llm.pieces import read_pieces, vocabulary_bytes
 
 ENGLISH = "the of and to in is that it was for on are with as his they be at one have this from by hot word but what some".split()
@@ -97,6 +97,26 @@ def test_linked_vectors_equal_all_pairs(spark, monkeypatch, limits):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == {i: (degrees[i], want[i]) for i in want}
 
 
+def test_a_long_chain_of_weak_matches_is_compared_by_buckets(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "TASK_FLOATS", 2_000)
+    monkeypatch.setattr(vector_links, "BUCKET", 8)
+    draw, steps = np.random.default_rng(5), 600
+    vectors = [draw.standard_normal(32)]
+    for _ in range(steps - 1):  # neighbours lie on either side of the threshold
+        vectors.append(vectors[-1] * 0.95 + draw.standard_normal(32) * 0.31)
+    vectors = np.array(vectors + vectors[::50])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = units @ units.T >= 0.95
+    np.fill_diagonal(near, False)
+    ways, compare = [], vector_links._met_before
+    monkeypatch.setattr(vector_links, "comparison_tasks", lambda rows, by, *rest: ways.append(rows.columns) or comparison_tasks(rows, by, *rest))
+    assert compare(np.array([[3, -1]]), np.array([[3, 7], [4, -1]]), 2).tolist() == [[True, False]]
+    got = vector_links.linked_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")).collect()
+    assert any("met" in columns for columns in ways)
+    group = components(range(len(vectors)), [(int(a), int(b)) for a, b in np.argwhere(near) if a < b])
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == {i: (int(near[i].sum()), group[i]) for i in group}
+
+
 def test_few_pairs_at_the_threshold_share_no_bucket():
     draw = np.random.default_rng(8)
     signs, tables = vector_links.bucket_tables(5_000_000, 0.95)
