@@ -1,6 +1,6 @@
-"""The scoring feed: stream predictions, hourly totals, and a keyed current-prediction table.
+"""Session features from the event log, and the scoring feed: predictions, hourly totals, and a keyed prediction table.
 
-Each query runs its job over the whole scoring table, stops, starts again
+Each streaming query runs its job over the whole scoring table, stops, starts again
 from its checkpoint (which must find nothing new to do) and returns what the
 job wrote.
 """
@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitcast.functions.columns import scorable, utc_date
 from hitcast.functions.models import ridge_prediction
+from hitcast.operators.sessions import page_views, session_features, unusable_views
 from hitcast.schema import KEY, OUT_KEY, OUT_VALUE, RECEIVED, START
 from hitcast.session import run_dir, table_path
 from hitcast.sources.prediction_table import PredictionTable
@@ -22,6 +24,29 @@ from hitcast.streaming.scoring_stream import (hourly_result, read_predictions_ou
 from hitcast.plans.common import current_ridge, raw_session_table
 
 
+def build_features_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the event log into the session feature table that model jobs read, and return it.
+
+    The table replaces what is at ``<out_dir>/features``; events without a user, time or
+    page go to ``<out_dir>/quarantine`` with the reason.
+    """
+    out = out_dir or run_dir(spark, "build_features")
+    views = page_views(spark.read.parquet(table_path(tables_dir, "events"))).withColumn("reason", unusable_views())
+    views.where("reason is not null").write.mode("overwrite").parquet(f"{out}/quarantine")
+    kept = []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        kept.append(rows.persist(StorageLevel.DISK_ONLY))
+        return kept[-1]
+
+    try:
+        session_features(views.where("reason is null"), keep).write.mode("overwrite").parquet(f"{out}/features")
+    finally:
+        for rows in kept:
+            rows.unpersist()
+    return spark.read.parquet(f"{out}/features")
+
+
 def streaming_predict(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the scoring table through the current ridge model into an exactly-once sink."""
     out = out_dir or run_dir(spark, "streaming_predict")

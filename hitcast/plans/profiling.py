@@ -167,15 +167,14 @@ def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys of the scoring table held by two or more rows, and how many distinct versions.
 
-    Keys alone are counted first. Only the rows of repeated keys are then read
-    whole and collapsed to distinct versions (NaN equal to NaN). Both counts
-    aggregate map-side, so a key held by a large share of rows does not overload
-    one task.
+    Equal rows are collapsed first (NaN equal to NaN), before they are sent
+    anywhere, and are dealt by the whole row; a key held by a large share of the
+    rows does not overload one task.
     """
     df = raw_session_table(spark, tables_dir, "score").filter(F.col(KEY).isNotNull())
-    repeated = df.groupBy(KEY).agg(F.count(F.lit(1)).alias("occurrences")).filter(F.col("occurrences") >= 2)
-    versions = df.join(repeated, KEY).distinct()
-    return (versions.groupBy(KEY, "occurrences").agg(F.count(F.lit(1)).alias("versions"))
+    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("rows"))
+    return (versions.groupBy(KEY).agg(F.sum("rows").alias("occurrences"), F.count(F.lit(1)).alias("versions"))
+            .filter(F.col("occurrences") >= 2)
             .withColumn("conflicting", F.col("versions") > 1))
 
 

@@ -535,6 +535,38 @@ FROM staged JOIN vrows USING (rid) GROUP BY k
 BOOSTED_ROUNDS = _staged_sql("boosted", averaged=False, k_name="rounds", with_log=True)
 FOREST_SIZES = _staged_sql("deep_forest", averaged=True, k_name="trees", with_log=False)
 
+# Sessions of the event log with their features.
+SESSION_FEATURES = """
+WITH views AS (
+  SELECT DISTINCT user_id, ts, event_id, TRY_CAST(props->>'$.k' AS INTEGER) AS page FROM events
+  WHERE user_id IS NOT NULL AND ts IS NOT NULL AND TRY_CAST(props->>'$.k' AS INTEGER) IS NOT NULL),
+stepped AS (
+  SELECT *, lag(ts) OVER w AS before, lag(page) OVER w AS page_before FROM views
+  WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id NULLS FIRST, page)),
+numbered AS (
+  SELECT *, coalesce(ts - before > INTERVAL 12 HOUR, true) AS starts,
+    sum(CASE WHEN ts - before <= INTERVAL 12 HOUR THEN 0 ELSE 1 END) OVER (
+      PARTITION BY user_id ORDER BY ts, event_id NULLS FIRST, page ROWS UNBOUNDED PRECEDING) AS session
+  FROM stepped),
+pages AS (SELECT page, ln(count(*) / (SELECT count(*) FROM views)) AS weight FROM views GROUP BY page),
+follows AS (SELECT page_before, page, count(*) AS total FROM numbered WHERE NOT starts GROUP BY ALL),
+sessions AS (
+  SELECT user_id, min(ts) AS start, max(n.page) FILTER (starts) AS entry_page, count(*) AS views,
+    floor((epoch_us(max(ts)) - epoch_us(min(ts))) / 1000000)::BIGINT AS seconds,
+    sum(weight) AS likelihood, coalesce(sum(total) FILTER (NOT starts), 0)::BIGINT AS cocounts
+  FROM numbered n JOIN pages USING (page)
+  LEFT JOIN follows f ON f.page_before = n.page_before AND f.page = n.page
+  GROUP BY user_id, session),
+entries AS (SELECT entry_page, ln(count(*) / (SELECT count(*) FROM sessions)) AS weight FROM sessions GROUP BY entry_page)
+SELECT user_id || '-' || epoch_us(start) AS mixid, (user_id % 12)::INTEGER AS locale, (isodow(start) - 1)::INTEGER AS day_of_week,
+  hour(start)::INTEGER AS hour_of_day, (user_id % 40)::INTEGER AS agent_id, entry_page, (user_id % 8)::INTEGER AS traffic_type,
+  seconds AS session_duration, views AS countLength, likelihood AS logLikelihood, seconds / views AS durPerPage,
+  likelihood + weight AS logPosterior, (isodow(start) > 5)::INTEGER AS weekend, (hour(start) < 12)::INTEGER AS am,
+  (hour(start) BETWEEN 9 AND 17)::INTEGER AS peakHours, (hour(start) >= 18)::INTEGER AS evening, (hour(start) < 6)::INTEGER AS sleepHours,
+  seconds * cocounts AS durCo, cocounts, cocounts / views AS avgCocounts, start AS session_start, user_id
+FROM sessions JOIN entries USING (entry_page)
+"""
+
 # Query name -> reference SQL, for the queries SQL can state exactly.
 BY_QUERY: dict[str, str] = {
     "predict_hits": PREDICTED_HITS,
@@ -588,6 +620,7 @@ BY_QUERY: dict[str, str] = {
     "leaf_rules": LEAF_RULES,
     "boosted_staged_rmse": BOOSTED_ROUNDS,
     "forest_size_curve": FOREST_SIZES,
+    "build_features_job": SESSION_FEATURES,
     "predict_job": PREDICTED_HITS,
     "write_predictions": PREDICTED_HITS,
 }
