@@ -22,16 +22,17 @@ def moment(when: str | datetime) -> Column:
     return F.timestamp_micros(F.lit(round(at.timestamp() * 1e6)))
 
 
-def latest_labels(labels: DataFrame, before: str | datetime | None = None) -> DataFrame:
+def latest_labels(labels: DataFrame, before: str | datetime | None = None, keep_time: bool = False) -> DataFrame:
     """``mixid, y``: each key's finite label with the latest ``labelled_at`` (ties: the larger).
 
-    With ``before``, only labels that came in earlier count. Repeated rows change
-    nothing, and a key's rows are reduced where they are read.
+    With ``before``, only labels that came in earlier count. With ``keep_time``,
+    ``labelled_at`` is returned, too. Repeated rows change nothing, and a key's rows are reduced where they are read.
     """
     known = labels.where(F.col(KEY).isNotNull() & finite(LABEL))
     if before is not None:
         known = known.where(F.col(LABELLED) < moment(before))
-    return known.groupBy(KEY).agg(F.max(F.struct(LABELLED, LABEL)).alias("last")).select(KEY, F.col(f"last.{LABEL}").alias(LABEL))
+    last = known.groupBy(KEY).agg(F.max(F.struct(LABELLED, LABEL)).alias("last"))
+    return last.select(KEY, *[f"last.{c}" for c in ([LABELLED, LABEL] if keep_time else [LABEL])])
 
 
 def with_labels(sessions: DataFrame, labels: DataFrame, how: str = "left", hot_rows: int = HOT_ROWS) -> DataFrame:

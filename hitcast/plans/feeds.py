@@ -21,6 +21,7 @@ from hitcast.session import run_dir, table_path
 from hitcast.sources.prediction_table import PredictionTable
 from hitcast.streaming.scoring_stream import (hourly_result, read_predictions_output, read_stream,
                                               start_hourly_hits, start_predictions)
+from hitcast.streaming.training_feed import refresh_training_table, start_labels, start_sessions
 from hitcast.plans.common import current_ridge, raw_session_table
 
 
@@ -68,6 +69,17 @@ def streaming_hourly_hits(spark: SparkSession, tables_dir: str, out_dir: str | N
     return hourly_result(spark, out)
 
 
+def training_feed_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream scored sessions and their labels into a training table, each session with its key's latest label."""
+    out = out_dir or run_dir(spark, "training_feed")
+    for _ in range(2):  # the second start resumes from the checkpoints
+        running = [start(read_stream(spark, table_path(tables_dir, name)), out)
+                   for start, name in ((start_sessions, "sessions_score"), (start_labels, "score_labels"))]
+        for query in running:
+            query.awaitTermination()
+    return refresh_training_table(spark, out)
+
+
 def upsert_predictions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge current-ridge predictions of the scoring table into a keyed prediction table.
 

@@ -535,6 +535,15 @@ FROM staged JOIN vrows USING (rid) GROUP BY k
 BOOSTED_ROUNDS = _staged_sql("boosted", averaged=False, k_name="rounds", with_log=True)
 FOREST_SIZES = _staged_sql("deep_forest", averaged=True, k_name="trees", with_log=False)
 
+# Scored sessions with the latest finite label of their key.
+LABELLED_SESSIONS = """
+WITH labels AS (
+  SELECT DISTINCT ON (mixid) mixid, y FROM score_labels WHERE mixid IS NOT NULL AND isfinite(y)
+  ORDER BY mixid, labelled_at DESC NULLS LAST, y DESC)
+SELECT s.* EXCLUDE (session_start, received_at), y, session_start
+FROM (SELECT DISTINCT * FROM sessions_score) s JOIN labels USING (mixid)
+"""
+
 # Sessions of the event log with their features.
 SESSION_FEATURES = """
 WITH views AS (
@@ -621,6 +630,7 @@ BY_QUERY: dict[str, str] = {
     "boosted_staged_rmse": BOOSTED_ROUNDS,
     "forest_size_curve": FOREST_SIZES,
     "build_features_job": SESSION_FEATURES,
+    "training_feed_job": LABELLED_SESSIONS,
     "predict_job": PREDICTED_HITS,
     "write_predictions": PREDICTED_HITS,
 }

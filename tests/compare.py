@@ -7,7 +7,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("events", "sessions_train", "sessions_validate", "sessions_score", "model_catalog",
+TABLES = ("events", "score_labels", "sessions_train", "sessions_validate", "sessions_score", "model_catalog",
           "ridge_coefficients", "model_nodes", "model_trees")
 
 

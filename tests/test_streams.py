@@ -8,6 +8,7 @@ import pandas as pd
 from hitcast.plans import predictions
 from hitcast.schema import FEATURES
 from hitcast.sources.model_store import ModelStore
+from hitcast.streaming.training_feed import refresh_training_table, start_labels, start_sessions
 from hitcast.streaming.scoring_stream import (hourly_result, read_predictions_output, read_stream,
                                               start_hourly_hits, start_predictions)
 
@@ -94,3 +95,22 @@ def test_streams_read_a_table_stored_as_a_folder(spark, small, out_dir):
         got, want = (query(spark, path).drop("total_hits") for path in (tables, small))
         assert got.count() == want.count() > 0
         assert got.exceptAll(want).count() == 0
+
+
+def test_training_feed_takes_late_labels_and_recounts(spark, small, out_dir):
+    """Labels ahead of their sessions, labels days behind, and a recount; deliveries with stops between them."""
+    rows = spark.read.parquet(os.path.join(small, "sessions_score.parquet")).limit(1).drop("mixid")
+    feeds = {name: os.path.join(out_dir, name) for name in ("in_sessions", "in_labels")}
+
+    def deliver(keys, labels):
+        sessions = spark.createDataFrame([(k,) for k in keys], "mixid string").crossJoin(rows)
+        sessions.coalesce(1).write.mode("append").parquet(feeds["in_sessions"])
+        known = spark.createDataFrame(labels, "mixid string, y double, day int").selectExpr("mixid", "y", "timestamp_seconds(day * 86400) labelled_at")
+        known.coalesce(1).write.mode("append").parquet(feeds["in_labels"])
+        for start, name in ((start_labels, "in_labels"), (start_sessions, "in_sessions")):
+            start(read_stream(spark, feeds[name], max_files=1), out_dir).awaitTermination()
+        return sorted((r["mixid"], r["y"]) for r in refresh_training_table(spark, out_dir).collect())
+
+    assert deliver(["a", "b", None], [("a", 1.0, 5), ("c", 2.0, 1), ("b", float("nan"), 9), (None, 4.0, 9)]) == [("a", 1.0)]
+    assert deliver(["a", "c", "A"], [("a", 9.0, 4), ("b", 3.0, 9), ("b", 3.5, 9)]) == [("a", 1.0), ("b", 3.5), ("c", 2.0)]
+    assert deliver(["c "], [("a", 0.5, 6)]) == [("a", 0.5), ("b", 3.5), ("c", 2.0)]
