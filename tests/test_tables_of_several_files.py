@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from hitcast.plans import evaluation, selection
+from hitcast.plans import evaluation, predictions, selection
 from hitcast.schema import FEATURES
 
 
@@ -30,6 +30,7 @@ def layouts(small, out_dir):
 @pytest.mark.parametrize("query, key", [
     (evaluation.calibration_by_decile, ["decile"]),
     (selection.model_error_ranges, ["path"]),
+    (predictions.leaf_assignment, ["row_id", "treeID"]),
 ])
 def test_files_do_not_matter(spark, layouts, query, key):
     one, three = (query(spark, folder).toPandas().sort_values(key, ignore_index=True) for folder in layouts)
