@@ -32,6 +32,7 @@ def layouts(small, out_dir):
     (selection.model_error_ranges, ["path"]),
     (predictions.leaf_assignment, ["row_id", "treeID"]),
     (predictions.ridge_contributions, ["row_id", "feature_index"]),
+    (predictions.tree_contributions, ["row_id", "feature_index"]),
 ])
 def test_files_do_not_matter(spark, layouts, query, key):
     one, three = (query(spark, folder).toPandas().sort_values(key, ignore_index=True) for folder in layouts)
