@@ -33,6 +33,7 @@ def layouts(small, out_dir):
     (predictions.leaf_assignment, ["row_id", "treeID"]),
     (predictions.ridge_contributions, ["row_id", "feature_index"]),
     (predictions.tree_contributions, ["row_id", "feature_index"]),
+    (predictions.worst_predictions, ["rank"]),
 ])
 def test_files_do_not_matter(spark, layouts, query, key):
     one, three = (query(spark, folder).toPandas().sort_values(key, ignore_index=True) for folder in layouts)
