@@ -4,14 +4,13 @@ Every measure is a column expression over the words and lines of a whole text,
 and :data:`THRESHOLDS` says between which values a good text lies. All of it is
 built-in Spark functions evaluated row by row where the text is read; nothing is
 shuffled. Only the frequent words of languages that have no list here are first
-counted in a sample of the texts.
+counted, in all texts of such a language.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from hitcast.llm.language_id import TEXTS_PER_LANGUAGE, ranked_texts
 from hitcast.session import table_path
 
 #: Frequent short words by language; running text is full of these. :func:`stop_words` adds those of other languages.
@@ -65,7 +64,7 @@ def _words(text: Column) -> Column:
 
 
 def stop_words(documents: DataFrame, text: str = "text", lang: str = "lang") -> tuple[str, ...]:
-    """``STOP_WORDS`` and, of every other language that ``documents`` are labelled with, the words found in most texts.
+    """``STOP_WORDS`` and, of every other language that ``documents`` are labelled with, the words found in most different texts.
 
     If no document is labelled, all count as one language.
     """
@@ -75,8 +74,7 @@ def stop_words(documents: DataFrame, text: str = "text", lang: str = "lang") ->
     rows = rows.where(~F.col("lang").isin(*LISTED_WORDS))
     if rows.isEmpty():
         return STOP_WORDS
-    texts = ranked_texts(rows).where(F.col("rank") <= TEXTS_PER_LANGUAGE)
-    counts = (texts.select("lang", F.explode(F.array_distinct(_words(F.lower("text")))).alias("word"))
+    counts = (rows.distinct().select("lang", F.explode(F.array_distinct(_words(F.lower("text")))).alias("word"))
               .groupBy("lang", "word").count())
     order = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     found = counts.withColumn("order", order).where(F.col("order") <= FREQUENT_WORDS).select("word").distinct().collect()

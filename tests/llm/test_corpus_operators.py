@@ -147,6 +147,14 @@ def test_quality_measures_equal_a_plain_count(spark):
     assert [r["doc_id"] for r in good.collect()] == [len(texts) - 1] and good.columns == table(spark, []).columns
 
 
+def test_frequent_words_are_counted_in_every_text(spark):
+    # made-up words, each in five texts more than the next; copies of one text count once
+    texts = [" ".join([f"own{i}", *(f"w{k}" for k in range(40) if (i * 7 + k * 31) % 1200 < 600 - 5 * k)]) for i in range(1200)]
+    rows = spark.createDataFrame([(text, "ru") for text in texts + texts[:1] * 1200], "text string, lang string")
+    found = set(quality_rules.stop_words(rows)) - set(quality_rules.STOP_WORDS)
+    assert found == {f"w{k}" for k in range(quality_rules.FREQUENT_WORDS)}
+
+
 @pytest.mark.parametrize("lang", ["ru", None])
 def test_clean_texts_of_any_language_are_good(spark, small, lang):
     import corpus_pipeline
