@@ -155,6 +155,17 @@ def test_frequent_words_are_counted_in_every_text(spark):
     assert found == {f"w{k}" for k in range(quality_rules.FREQUENT_WORDS)}
 
 
+def test_a_text_with_any_frequent_word_of_its_language_stays(spark, small):
+    import corpus_pipeline
+    schema = spark.read.parquet(os.path.join(small, "documents.parquet")).schema
+    # made-up words as above, and one text for each frequent word that holds no other
+    texts = [" ".join([f"own{i}", *(f"w{k}" for k in range(40) if (i * 7 + k * 31) % 1200 < 600 - 5 * k)]) for i in range(1200)]
+    single = [" ".join([*(f"name{k}x{i}" for i in range(140)), *[f"w{k}"] * 8]) for k in range(40)]
+    rows = [(i, text, "ru", None, None) for i, text in enumerate(single + texts)]
+    good = corpus_pipeline.good_quality(spark, spark.createDataFrame(rows, schema), small)
+    assert {r["doc_id"] for r in good.where("doc_id < 40").collect()} == set(range(quality_rules.FREQUENT_WORDS))
+
+
 @pytest.mark.parametrize("lang", ["ru", None])
 def test_clean_texts_of_any_language_are_good(spark, small, lang):
     import corpus_pipeline
