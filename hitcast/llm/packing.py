@@ -43,21 +43,22 @@ class WordEncoder:
 
     For tokenizers that drop white space and join neither words across it nor
     letters with the signs after them; a text's ids are then those of its words in
-    a row. ``end`` closes every text.
+    a row. ``end`` closes every text. After ``most_words`` all words are forgotten.
     """
 
-    def __init__(self, definition: str, end: int | None = 1):
+    def __init__(self, definition: str, end: int | None = 1, most_words: int = MOST_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.end = b"" if end is None else np.uint32(end).astype("<u4").tobytes()
+        self.most_words = most_words
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text, closed by ``end``."""
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > MOST_WORDS:
+        if len(self.known) > self.most_words:
             self.known = {}
         new = {word for text in words for word in text if word not in self.known}
         ended = {word for word in new if word[-1:] in _ENDS and word[-2:-1].isalpha()}
@@ -74,9 +75,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def shared_encoder(definition: str, end: int | None) -> WordEncoder:
+def shared_encoder(definition: str, end: int | None, most_words: int) -> WordEncoder:
     """One encoder for all tasks that a worker process runs, so that later ones find most words known."""
-    return WordEncoder(definition, end)
+    return WordEncoder(definition, end, most_words)
 
 
 @dataclass
@@ -132,7 +133,7 @@ def fill_sequence(waiting: Waiting, limits: Limits) -> list[tuple[object, int, b
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, limits: Limits = Limits(), row_id: str = "doc_id",
-                   text: str = "text", prompt_tokens: str | None = None, end: int | None = 1) -> DataFrame:
+                   text: str = "text", prompt_tokens: str | None = None, end: int | None = 1, most_words: int = MOST_WORDS) -> DataFrame:
     """One row per piece: ``row_id, start, ids, length, doc_tokens, sequence_id, offset``.
 
     ``tokenizer`` is the file of a tokenizer whose words don't reach across white
@@ -140,7 +141,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, limits: Limits = Limits
     counts as empty. ``prompt_tokens`` may name a column with the number of
     leading tokens that bear no loss (null: 0). Each token lies in exactly one
     piece; pieces of a sequence follow each other from offset 0. ``ids`` holds
-    little-endian unsigned 32-bit numbers. Other columns are not read. Sequence
+    little-endian unsigned 32-bit numbers. A worker remembers the ids of
+    ``most_words`` different words; fewer take less memory and more time. Other columns are not read. Sequence
     ids are unique but not dense; no rows give no rows.
     """
     if min(limits.tokens, limits.segments, limits.loss_tokens) < 1:
@@ -153,7 +155,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, limits: Limits = Limits
     id_type = rows.schema["id"].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, waiting, done = shared_encoder(definition.value, end), Waiting(), []
+        encoder, waiting, done = shared_encoder(definition.value, end, most_words), Waiting(), []
         number = TaskContext.get().partitionId() << 33
 
         def close() -> None:

@@ -166,6 +166,17 @@ def test_a_text_with_any_frequent_word_of_its_language_stays(spark, small):
     assert {r["doc_id"] for r in good.where("doc_id < 40").collect()} == set(range(quality_rules.FREQUENT_WORDS))
 
 
+def test_an_encoder_forgets_words_but_not_their_ids():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read(), end=None, most_words=50)
+    for i in range(20):
+        # made-up words, new ones in every call
+        texts = ["again and, again.", " ".join(f"made{'abcdefghij'[k]}{'klmnopqrstuvwxyzabcd'[i]}" for k in range(10))]
+        want = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
+        assert len(encoder.known) < 80
+
+
 @pytest.mark.parametrize("lang", ["ru", None])
 def test_clean_texts_of_any_language_are_good(spark, small, lang):
     import corpus_pipeline
