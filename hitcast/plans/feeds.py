@@ -106,10 +106,12 @@ def prediction_changes_job(spark: SparkSession, tables_dir: str, out_dir: str |
     out = out_dir or run_dir(spark, "prediction_changes")
     arrived = utc_date(RECEIVED)
     rows = (raw_session_table(spark, tables_dir, "score").filter(scorable() & F.col(KEY).isNotNull())
-            .select(F.col(KEY).alias(OUT_KEY), F.exp(ridge_prediction(current_ridge(spark, tables_dir))).alias(OUT_VALUE), RECEIVED, START))
+            .select(F.col(KEY).alias(OUT_KEY), F.exp(ridge_prediction(current_ridge(spark, tables_dir))).alias(OUT_VALUE), RECEIVED, START, arrived.alias("day"))
+            .persist(StorageLevel.MEMORY_AND_DISK))  # read and scored once, not once a day
     table, changes = PredictionTable(spark, f"{out}/predictions"), []
-    for day in sorted(r[0] for r in rows.select(arrived).distinct().collect()):
-        table.merge(rows.where(arrived == F.lit(day)), day.isoformat())
+    for day in sorted(r[0] for r in rows.select("day").distinct().collect()):
+        table.merge(rows.where(F.col("day") == F.lit(day)), day.isoformat())
         changes.append(table.changes(day.isoformat()).select(F.lit(day).alias("day"), OUT_KEY, f"old_{OUT_VALUE}", OUT_VALUE))
+    rows.unpersist()
     return reduce(DataFrame.unionByName, changes) if changes else spark.createDataFrame(
         [], f"day date, {OUT_KEY} string, old_{OUT_VALUE} double, {OUT_VALUE} double")
