@@ -193,3 +193,10 @@ def test_tree_fits_ignore_the_number_of_shuffle_partitions(spark, small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert text[0] == text[1]
+
+
+def test_boosting_keeps_no_node_ids_and_fits_the_same_trees(spark, small):
+    train = jobs._usable(spark, small, "train")
+    models = [jobs.fit_trees(train, "boosted", maxIter=2, **given).stages[-1] for given in ({}, {"cacheNodeIds": True})]
+    assert not models[0].getCacheNodeIds()
+    assert len({m.toDebugString.split("\n", 1)[1] for m in models}) == 1
