@@ -200,3 +200,10 @@ def test_boosting_keeps_no_node_ids_and_fits_the_same_trees(spark, small):
     models = [jobs.fit_trees(train, "boosted", maxIter=2, **given).stages[-1] for given in ({}, {"cacheNodeIds": True})]
     assert not models[0].getCacheNodeIds()
     assert len({m.toDebugString.split("\n", 1)[1] for m in models}) == 1
+
+
+def test_all_presets_learn_from_one_prepared_copy(spark, small, out_dir, monkeypatch):
+    made, prepare = [], jobs.prepare
+    monkeypatch.setattr(jobs, "prepare", lambda rows: made.append(prepare(rows)) or made[-1])
+    jobs.train_validate_all(spark, small, out_dir)
+    assert len(made) == 1 and not made[0].is_cached
