@@ -11,10 +11,11 @@ shuffled and at most one sequence per task stays short.
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,9 @@ from hitcast.session import table_path
 
 #: Different words whose ids a worker remembers (some 300 MB), and documents waiting to be packed.
 MOST_WORDS, WINDOW = 1_500_000, 256
-#: Signs that end many words; a word is looked up without them.
-_ENDS = frozenset(",.;:!?")
+#: Latin letters, and a word of them with the signs after it.
+_LETTERS = [chr(c) for c in (*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0x100)) if chr(c).isalpha()]
+_PLAIN_WORD = re.compile(rf"([{''.join(_LETTERS)}]+)([!-/:-@\[-^`{{-~]*)")
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,45 @@ class Limits:
     loss_tokens: int = 2048
 
 
+class WordIds(dict):
+    """Little-endian 32-bit token ids by word, found when a word is first looked up.
+
+    Most new words are letters that the tokenizer hands to its model in one piece,
+    each letter spelled in a fixed way. They go to the model directly, which takes a
+    fraction of the time of a whole encoding.
+    """
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.spelling = self._letter_spelling()
+        self.plain = bool(self.spelling) and not any(_PLAIN_WORD.match(t.content) for t in tokenizer.get_added_tokens_decoder().values())
+
+    def _pieces(self, text: str) -> list[str]:
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)] if self.tokenizer.pre_tokenizer else [text]
+
+    def _letter_spelling(self) -> dict[int, str]:
+        """How the model is given each letter; nothing if it depends on the letters around or on their case."""
+        spelled = {ord(c): "".join(self._pieces(c)) for c in _LETTERS}
+        whole = "".join(_LETTERS)
+        same_in_both_cases = all(spelled[ord(c)] == spelled[ord(c.lower())] for c in _LETTERS)
+        return spelled if same_in_both_cases and self._pieces(whole) == [whole.translate(spelled)] else {}
+
+    def __missing__(self, word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word) if self.plain else None
+        if plain is None:
+            ids = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+        else:
+            ids = [token.id for token in self.model.tokenize(plain[1].translate(self.spelling))]
+        coded = struct.pack(f"<{len(ids)}I", *ids)
+        if plain and plain[2]:
+            coded += self[plain[2]]
+        self[word] = coded
+        return coded
+
+
 class WordEncoder:
     """Token ids of whole texts, encoding each different word once.
 
@@ -53,25 +94,13 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.end = b"" if end is None else np.uint32(end).astype("<u4").tobytes()
         self.most_words = most_words
-        self.known: dict[str, bytes] = {}
+        self.known = WordIds(self.tokenizer)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text, closed by ``end``."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > self.most_words:
-            self.known = {}
-        new = {word for text in words for word in text if word not in self.known}
-        ended = {word for word in new if word[-1:] in _ENDS and word[-2:-1].isalpha()}
-        self._learn((new - ended | {word[:-1] for word in ended} | _ENDS).difference(self.known))
-        for word in ended:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
-        return [b"".join(map(self.known.__getitem__, text)) + self.end for text in words]
-
-
-    def _learn(self, words: set[str]) -> None:
-        for part in batched(words, 10_000):
-            for word, coded in zip(part, self.tokenizer.encode_batch_fast(list(part), add_special_tokens=False)):
-                self.known[word] = np.array(coded.ids, "<u4").tobytes()
+            self.known.clear()
+        return [b"".join(map(self.known.__getitem__, text.replace("\n", " ").split(" "))) + self.end for text in texts]
 
 
 @lru_cache(maxsize=1)

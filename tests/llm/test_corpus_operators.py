@@ -177,6 +177,34 @@ def test_an_encoder_forgets_words_but_not_their_ids():
         assert len(encoder.known) < 80
 
 
+def test_words_of_letters_go_straight_to_the_model():
+    with open(vocabulary("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read(), end=None)
+    texts = [t for t in ODD_TEXTS if t] + ["Été, ÉTÉ *** naïve,*** Straße! ÿ don't dogs' x_y a1b e\u0301te\u0301 É\u0301 <|endoftext|> x<|endoftext|> İx a\tb\r"]
+    want = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
+    text = "Häufige, Éclairs seltenere, Wörterbücher"
+    want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    encoder.known.tokenizer = None  # a whole encoding would fail from here on
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == want
+
+
+@pytest.mark.parametrize("lower", [True, False])
+@pytest.mark.parametrize("added", [[], ["cat"]])
+def test_word_ids_of_other_tokenizers(lower, added):
+    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, trainers
+    made = Tokenizer(models.BPE(unk_token="?"))
+    if lower:
+        made.normalizer = normalizers.Lowercase()
+    made.pre_tokenizer = pre_tokenizers.Whitespace()
+    texts = ["The cats, concatenated. Été in PARIS!", "the Cat and the hat", "a  b\nc"]
+    made.train_from_iterator(texts, trainers.BpeTrainer(vocab_size=80, special_tokens=["?"], show_progress=False))
+    made.add_tokens(added)
+    encoder = packing.WordEncoder(made.to_str(), end=None)
+    assert encoder.known.plain == (lower and not added)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [made.encode(t).ids for t in texts]
+
+
 @pytest.mark.parametrize("lang", ["ru", None])
 def test_clean_texts_of_any_language_are_good(spark, small, lang):
     import corpus_pipeline
